@@ -4,7 +4,7 @@ WITH rows AS (
 ), kept AS (
     SELECT * FROM rows WHERE CASE WHEN weight IS NULL OR weight < 0 THEN false ELSE true END
 ), ends AS (
-    SELECT src AS vertex, CASE WHEN isnan(weight) THEN 0 WHEN weight > 0 THEN weight ELSE 0 END AS w, 1 AS e FROM kept
+    SELECT src AS vertex, CASE WHEN CAST(weight AS VARCHAR) IN ('nan', '-nan') THEN 0 WHEN weight > 0 THEN weight ELSE 0 END AS w, 1 AS e FROM kept
     UNION ALL
     SELECT dst AS vertex, 0.0 AS w, 0 AS e FROM kept
 )
