@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustra.functions.tokens import LOOSE, STRICT
-from clustra.operators import topics
+from clustra.operators import em_topics, topics
+from clustra.operators.vocabulary import doc_term_counts
 from clustra.plans import text
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
@@ -209,3 +210,29 @@ def read_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def libsvm_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """libsvm lines that do not parse, with the first reason each fails."""
     return parse_libsvm_lines(read_table(spark, tables_dir, "sparse_lines")).errors
+
+
+def lda_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict two-topic EM fit that is stopped part way, then resumed to the end.
+
+    The fit keeps its state in the shared checkpoint folder; after the stop, the
+    resumed run starts from the latest checkpoint (every 5 iterations) and finishes
+    the 50 iterations. Returns the five heaviest terms per topic, with the iteration
+    the run resumed from.
+    """
+    vocab = text.preset_vocabulary(spark, tables_dir, STRICT)
+    tokens = text.preset_tokens(spark, tables_dir, STRICT)
+    edges = doc_term_counts(tokens, vocab.table, vocab.hot).withColumnRenamed("tf", "n")
+    state_dir = work_dir(spark, "lda_resume")
+    try:
+        em_topics.fit(
+            edges, vocab.size, state_dir, k=TOPICS[STRICT], max_iter=MAX_ITER, seed=SEED,
+            checkpoint_interval=CHECKPOINT_EVERY, stop_after=MAX_ITER // 2 - 2,
+        )
+    except em_topics.Interrupted:
+        pass
+    model = em_topics.resume(spark, state_dir)
+    rows = topics.topic_term_rows(model.top_terms(SHOWN[STRICT]), vocab.table)
+    return rows.withColumn("resumed_from", F.lit(model.resumed_from).cast("int")).withColumn(
+        "iterations", F.lit(model.iterations).cast("int")
+    )
