@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clustra.functions.vectors import all_squared_distances, has_length_finite, nearest_center
+from clustra.session import fit_partitions
 
 VECTOR_COL = "_vector"
 
@@ -36,7 +37,10 @@ class CenterModel:
 
 
 def _with_vector(points: DataFrame, features: str) -> DataFrame:
-    return points.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
+    if points.storageLevel.useMemory or points.storageLevel.useDisk:
+        return points.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
+    spread = points.repartition(fit_partitions(points.sparkSession))
+    return spread.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
 
 
 def kmeans_fit(
@@ -47,14 +51,14 @@ def kmeans_fit(
     features: str = "features",
     init_mode: str = "k-means||",
 ) -> CenterModel:
-    """Euclidean k-means; the parsed points stay persisted for the whole fit."""
-    data = _with_vector(points, features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(
-            k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol=VECTOR_COL
-        ).fit(data)
-    finally:
-        data.unpersist()
+    """Euclidean k-means; the parsed points stay persisted for the whole fit.
+
+    When ``points`` is not cached, MLlib persists its own copy of the vectors for the
+    duration of the fit (cheaper than caching the DataFrame); a caller that fits
+    several models on the same points persists them once and shares them.
+    """
+    data = _with_vector(points, features)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol=VECTOR_COL).fit(data)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     return CenterModel(centers, model, model.summary.numIter if model.hasSummary else None)
 
@@ -67,18 +71,14 @@ def bisecting_fit(
     min_divisible: float = 1.0,
     features: str = "features",
 ) -> CenterModel:
-    """Top-down bisecting k-means with at most ``k`` leaves (fewer is a valid outcome)."""
-    data = _with_vector(points, features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = BisectingKMeans(
-            k=k,
-            seed=seed,
-            maxIter=max_iter,
-            minDivisibleClusterSize=min_divisible,
-            featuresCol=VECTOR_COL,
-        ).fit(data)
-    finally:
-        data.unpersist()
+    """Top-down bisecting k-means with at most ``k`` leaves (fewer is a valid outcome).
+
+    MLlib persists the vectors for the duration of the fit.
+    """
+    data = _with_vector(points, features)
+    model = BisectingKMeans(
+        k=k, seed=seed, maxIter=max_iter, minDivisibleClusterSize=min_divisible, featuresCol=VECTOR_COL
+    ).fit(data)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     return CenterModel(centers, model)
 
@@ -168,7 +168,9 @@ def cost_by_k(
     grouped aggregation with at most k result rows.
     """
     spark = points.sparkSession
-    points = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = (
+        points.select(features).repartition(fit_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     rows = []
     try:
         for k in ks:

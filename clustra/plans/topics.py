@@ -45,6 +45,17 @@ class FittedTopics:
     bow: DataFrame
     vocab: DataFrame
     tokens: int
+    _log_likelihood: float | None = None
+
+    def log_likelihood(self) -> float:
+        """Variational lower bound on the corpus log likelihood (computed once)."""
+        if self._log_likelihood is None:
+            self._log_likelihood = float(self.model.logLikelihood(self.bow))
+        return self._log_likelihood
+
+    def log_perplexity(self) -> float:
+        """Upper bound on the log perplexity: minus the bound per corpus token."""
+        return -self.log_likelihood() / self.tokens if self.tokens else float("nan")
 
 
 def fitted(spark: SparkSession, tables_dir: str, preset: str) -> FittedTopics:
@@ -52,7 +63,7 @@ def fitted(spark: SparkSession, tables_dir: str, preset: str) -> FittedTopics:
 
     def build() -> FittedTopics:
         vocab = text.preset_vocabulary(spark, tables_dir, preset)
-        bow = topics.with_vectors(text.preset_bow(spark, tables_dir, preset))
+        bow = topics.spread_for_inference(topics.with_vectors(text.preset_bow(spark, tables_dir, preset)))
         model = topics.lda_fit(
             bow,
             k=TOPICS[preset],
@@ -87,8 +98,8 @@ def lda_loose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "lda_loose_job")
     mixes = _mixes(spark, tables_dir)
     mixes.write.mode("overwrite").parquet(f"{out_dir}/topic_mix")
-    ll = fit.model.logLikelihood(fit.bow)
-    lp = fit.model.logPerplexity(fit.bow)
+    ll = fit.log_likelihood()
+    lp = fit.log_perplexity()
     spark.createDataFrame(
         [(float(ll), float(lp), fit.tokens)], "log_likelihood double, log_perplexity double, tokens bigint"
     ).write.mode("overwrite").parquet(f"{out_dir}/report")
@@ -99,14 +110,13 @@ def lda_loose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lda_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variational lower bound on the corpus log likelihood, and the token count."""
     fit = fitted(spark, tables_dir, LOOSE)
-    ll = fit.model.logLikelihood(fit.bow)
-    return spark.createDataFrame([(float(ll), fit.tokens)], "log_likelihood double, tokens bigint")
+    return spark.createDataFrame([(fit.log_likelihood(), fit.tokens)], "log_likelihood double, tokens bigint")
 
 
 def lda_log_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper bound on the log perplexity: minus the log likelihood per token."""
     fit = fitted(spark, tables_dir, LOOSE)
-    return spark.createDataFrame([(float(fit.model.logPerplexity(fit.bow)),)], "log_perplexity double")
+    return spark.createDataFrame([(fit.log_perplexity(),)], "log_perplexity double")
 
 
 def lda_doc_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return a reader over what was written."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for the input of an iterative fit: one per core of the application.
+
+    Small inputs come out of a shuffle coalesced into a handful of partitions, which
+    would leave most cores idle for every iteration of a fit; spreading the input once
+    before it is persisted costs one shuffle and pays off on each pass. More partitions
+    than cores only add per-iteration exchange cost to graph-based fits.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
