@@ -9,9 +9,18 @@ from clustra.functions.tokens import corpus_of, preset_tokens
 from clustra.operators.numbering import number_rows
 
 
-def distinct_documents(doc_lines: DataFrame) -> DataFrame:
-    """One row per ``doc_id``; rows loaded twice are copies and count once."""
-    return doc_lines.dropDuplicates(["doc_id"])
+def distinct_documents(doc_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``doc_id``; rows loaded twice are copies and count once.
+
+    Rows sharing a doc_id are copies, so ``distinct`` over the needed columns (doc_id
+    among them) gives one row per document as a hash aggregation — combined map-side,
+    so a document loaded many times never lands whole in one task — and only the
+    needed columns are read.
+    """
+    cols = columns or doc_lines.columns
+    if "doc_id" not in cols:
+        cols = ["doc_id", *cols]
+    return doc_lines.select(*cols).distinct()
 
 
 def with_tokens(docs: DataFrame, preset: str, text: str = "text") -> DataFrame:

@@ -24,15 +24,22 @@ def hot_keys(
     """Keys holding at least ``1 / max_keys`` of all rows (or of the summed ``weight``).
 
     No more than ``max_keys`` keys can pass that bar, so the list is small by proof,
-    not by hope. Counting uses a partial aggregation, so hot keys are cheap to count.
+    not by hope. One scan finds the total and one partially aggregated pass the keys.
     """
-    measure = F.count("*") if weight is None else F.sum(weight)
-    counts = df.groupBy(key).agg(measure.alias("_n")).filter(F.col(key).isNotNull())
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    keyed = df.filter(F.col(key).isNotNull())
+    total = keyed.count() if weight is None else (keyed.agg(F.sum(weight)).first()[0] or 0)
     if total == 0:
         return []
+    measure = F.count("*") if weight is None else F.sum(weight)
     bar = total / max_keys
-    rows = counts.filter(F.col("_n") >= F.lit(bar)).orderBy(F.desc("_n")).limit(max_keys).collect()
+    rows = (
+        keyed.groupBy(key)
+        .agg(measure.alias("_n"))
+        .filter(F.col("_n") >= F.lit(bar))
+        .orderBy(F.desc("_n"))
+        .limit(max_keys)
+        .collect()
+    )
     return [r[key] for r in rows]
 
 

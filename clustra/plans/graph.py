@@ -131,6 +131,7 @@ def node_value_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices grouped by their scalar value with one-dimensional 5-means (seed 0)."""
     from clustra.operators.centroids import cluster_values
 
-    values = read_table(spark, tables_dir, "node_values").dropDuplicates(["node_id"])
-    usable = values.filter(F.col("value").isNotNull() & ~F.isnan("value")).select("node_id", "value")
+    # Rows sharing a node_id are copies: a distinct over the used columns keeps one.
+    values = read_table(spark, tables_dir, "node_values").select("node_id", "value").distinct()
+    usable = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     return cluster_values(usable, k=5, seed=0, max_iter=20).select("node_id", "value", "cluster")

@@ -25,14 +25,14 @@ DROP_TOP = {LOOSE: 40, STRICT: 20}
 STOP_LIST = {LOOSE: "loose", STRICT: None}
 
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def documents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct documents of the corpus (rows loaded twice count once)."""
-    return corpus.distinct_documents(read_table(spark, tables_dir, "doc_lines"))
+    return corpus.distinct_documents(read_table(spark, tables_dir, "doc_lines"), columns)
 
 
 def preset_tokens(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
     """(doc_id, file, tokens) for every distinct document under a preset."""
-    docs = documents(spark, tables_dir).select("doc_id", "file", "text")
+    docs = documents(spark, tables_dir, ["doc_id", "file", "text"])
     return corpus.with_tokens(docs, preset).select("doc_id", "file", "tokens")
 
 
@@ -89,7 +89,7 @@ def preset_bow(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
 
 def tokenize_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased, space-split tokens of every document, order and repeats kept."""
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir, ["doc_id", "text"])
     return docs.select("doc_id", tokenize(F.col("text")).alias("tokens"))
 
 
@@ -171,12 +171,12 @@ def vocab_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive 0-based document numbers in (file, line_no, doc_id) order."""
-    return corpus.number_documents(documents(spark, tables_dir))
+    return corpus.number_documents(documents(spark, tables_dir, ["doc_id", "file", "line_no"]))
 
 
 def corpus_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus file: documents, empty documents, loose tokens, distinct terms, load range."""
-    return corpus.file_profile(documents(spark, tables_dir), LOOSE)
+    return corpus.file_profile(documents(spark, tables_dir, ["doc_id", "file", "text", "loaded_at"]), LOOSE)
 
 
 def corpus_column(df: DataFrame) -> DataFrame:

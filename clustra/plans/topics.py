@@ -132,7 +132,7 @@ def doc_dominant_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus and dominant topic: documents and their mean share."""
     dominant = topics.dominant_topic(_mixes(spark, tables_dir))
-    docs = text.corpus_column(text.documents(spark, tables_dir).select("doc_id", "file"))
+    docs = text.corpus_column(text.documents(spark, tables_dir, ["doc_id", "file"]))
     return (
         dominant.join(docs.select("doc_id", "corpus"), "doc_id")
         .groupBy("corpus", "topic")

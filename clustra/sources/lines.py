@@ -34,8 +34,12 @@ class Parsed:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no): repeated loads of the same line count once."""
-    return lines.select("file", "line_no", "line").dropDuplicates(LINE_KEY)
+    """One row per (file, line_no): repeated loads of the same line count once.
+
+    Rows sharing a (file, line_no) are copies of one line, so a plain ``distinct`` gives
+    one row per key; it runs as a hash aggregation, combined map-side, with no sort.
+    """
+    return lines.select("file", "line_no", "line").distinct()
 
 
 def _classify(lines: DataFrame, reason: Column, extra: dict[str, Column]) -> DataFrame:
