@@ -43,9 +43,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _classify(lines: DataFrame, reason: Column, extra: dict[str, Column]) -> DataFrame:
-    cols = [F.col("file"), F.col("line_no"), F.col("line"), reason.alias("reason")]
-    cols += [c.alias(name) for name, c in extra.items()]
-    return lines.select(*cols)
+    packed = F.struct(reason.alias("reason"), *[c.alias(name) for name, c in extra.items()])
+    # The checks are evaluated once per line: filters on a generator's output stay above
+    # it, so selecting valid rows or errors does not re-run the parsing in the filter.
+    return lines.select("file", "line_no", "line", F.inline(F.array(packed)))
 
 
 def _split(classified: DataFrame, valid_cols: list[str]) -> Parsed:
