@@ -8,6 +8,9 @@ jobs over three tables, and the state is stored in the shared checkpoint folder:
 * ``docs``  (doc_id, t0 .. t{k-1}): expected topic counts per document;
 * ``terms`` (term_id, t0 .. t{k-1}): expected topic counts per term.
 
+Both count tables come out of one aggregation keyed by (kind, id) and are stored
+together, so an iteration is one pass over the edges and one write.
+
 One iteration computes, for every edge, responsibilities proportional to
 ``(N_wk + eta - 1) (N_dk + alpha - 1) / (N_k + W (eta - 1))``, normalizes them over
 topics, and sums ``n`` times them per document and per term. Topic counts are
@@ -84,7 +87,35 @@ def _topic_cols(k: int) -> list[str]:
     return [f"t{j}" for j in range(k)]
 
 
-def _initial_state(edges: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def _both_sums(shares: DataFrame, k: int) -> DataFrame:
+    """Per-document and per-term topic sums in one aggregation: (kind, id, t0..)."""
+    cols = _topic_cols(k)
+    both = shares.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), *[F.col(c) for c in cols]),
+                F.struct(F.lit("term").alias("kind"), F.col("term_id").cast("long").alias("id"), *[F.col(c) for c in cols]),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return both.groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def _write_state(state: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store one iteration's counts, partitioned by kind, and read the two tables back."""
+    state.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return _read_state(state.sparkSession, path)
+
+
+def _read_state(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    state = spark.read.parquet(path)
+    cols = [c for c in state.columns if c.startswith("t")]
+    docs = state.filter(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), *cols)
+    terms = state.filter(F.col("kind") == "term").select(F.col("id").cast("int").alias("term_id"), *cols)
+    return docs, terms
+
+
+def _initial_state(edges: DataFrame, k: int, seed: int) -> DataFrame:
     raw = [
         (F.abs(F.xxhash64("doc_id", "term_id", F.lit(j), F.lit(seed))) % F.lit(1 << 30)).cast("double") + F.lit(1.0)
         for j in range(k)
@@ -93,17 +124,13 @@ def _initial_state(edges: DataFrame, k: int, seed: int) -> tuple[DataFrame, Data
     for r in raw[1:]:
         total = total + r
     shares = edges.select("doc_id", "term_id", *[(F.col("n") * r / total).alias(f"t{j}") for j, r in enumerate(raw)])
-    return _sums(shares, "doc_id", k), _sums(shares, "term_id", k)
-
-
-def _sums(df: DataFrame, key: str, k: int) -> DataFrame:
-    return df.groupBy(key).agg(*[F.sum(c).alias(c) for c in _topic_cols(k)])
+    return _both_sums(shares, k)
 
 
 def _step(
     edges: DataFrame, docs: DataFrame, terms: DataFrame, k: int, alpha: float, eta: float, vocab_size: int,
     hot: list,
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     totals = terms.agg(*[F.sum(c).alias(c) for c in _topic_cols(k)]).first()
     d = docs.select("doc_id", *[F.col(f"t{j}").alias(f"d{j}") for j in range(k)])
     w = terms.select("term_id", *[F.col(f"t{j}").alias(f"w{j}") for j in range(k)])
@@ -118,7 +145,7 @@ def _step(
     for x in num[1:]:
         norm = norm + x
     shares = joined.select("doc_id", "term_id", *[(F.col("n") * x / norm).alias(f"t{j}") for j, x in enumerate(num)])
-    return _sums(shares, "doc_id", k), _sums(shares, "term_id", k)
+    return _both_sums(shares, k)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -172,9 +199,7 @@ def fit(
     settings = dict(k=k, max_iter=max_iter, seed=seed, checkpoint_interval=checkpoint_interval,
                     alpha=alpha, eta=eta, vocab_size=vocab_size)
     _write_text(spark, f"{state_dir}/settings.json", json.dumps(settings))
-    docs, terms = _initial_state(edges, k, seed)
-    docs = write_table(docs, f"{state_dir}/iter=0/docs")
-    terms = write_table(terms, f"{state_dir}/iter=0/terms")
+    docs, terms = _write_state(_initial_state(edges, k, seed), f"{state_dir}/iter=0")
     _write_text(spark, f"{state_dir}/latest", "0")
     return _run(spark, state_dir, edges, docs, terms, 0, settings, stop_after)
 
@@ -184,8 +209,7 @@ def resume(spark: SparkSession, state_dir: str, stop_after: int | None = None) -
     settings = json.loads(_read_text(spark, f"{state_dir}/settings.json"))
     start = int(_read_text(spark, f"{state_dir}/latest") or 0)
     edges = spark.read.parquet(f"{state_dir}/edges")
-    docs = spark.read.parquet(f"{state_dir}/iter={start}/docs")
-    terms = spark.read.parquet(f"{state_dir}/iter={start}/terms")
+    docs, terms = _read_state(spark, f"{state_dir}/iter={start}")
     model = _run(spark, state_dir, edges, docs, terms, start, settings, stop_after)
     model.resumed_from = start
     return model
@@ -196,9 +220,8 @@ def _run(spark, state_dir, edges, docs, terms, start, settings, stop_after) -> E
     interval = settings["checkpoint_interval"]
     hot = hot_keys(edges, "term_id")
     for it in range(start + 1, max_iter + 1):
-        docs, terms = _step(edges, docs, terms, k, settings["alpha"], settings["eta"], settings["vocab_size"], hot)
-        docs = write_table(docs, f"{state_dir}/iter={it}/docs")
-        terms = write_table(terms, f"{state_dir}/iter={it}/terms")
+        state = _step(edges, docs, terms, k, settings["alpha"], settings["eta"], settings["vocab_size"], hot)
+        docs, terms = _write_state(state, f"{state_dir}/iter={it}")
         if it % interval == 0 or it == max_iter:
             _write_text(spark, f"{state_dir}/latest", str(it))
         if stop_after is not None and it >= stop_after and it < max_iter:
