@@ -74,3 +74,25 @@ def test_read_text_lines_round_trip(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
     assert got == want
+
+
+def test_folder_readers(spark, scratch):
+    from clustra.sources.files import read_edges, read_libsvm, read_points
+
+    exports = {
+        "points/a.txt": "1 2 3 4\nx1 x2 x3 x4\n5 6 7 8\r\n",
+        "edges/a.txt": "1 2 0.5\n3 4\n",
+        "sparse/a.libsvm": "1 1:2 4:1\n# note\n",
+    }
+    for name, body in exports.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as handle:
+            handle.write(body)
+    points = read_points(spark, os.path.join(scratch, "points"))
+    assert sorted(r["line_no"] for r in points.valid.collect()) == [1, 3]
+    assert [r["reason"] for r in points.errors.collect()] == ["not_a_number"]
+    edges = read_edges(spark, os.path.join(scratch, "edges"))
+    assert [(r["src"], r["dst"], r["weight"]) for r in edges.valid.collect()] == [(1, 2, 0.5)]
+    sparse = read_libsvm(spark, os.path.join(scratch, "sparse"))
+    assert [(r["indices"], r["values"]) for r in sparse.valid.collect()] == [([0, 3], [2.0, 1.0])]
