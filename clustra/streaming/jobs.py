@@ -28,6 +28,11 @@ from clustra.operators.topics import topic_mix, with_vectors
 from clustra.sources.lines import parse_point_lines
 
 
+def utc_hour(ts: F.Column) -> F.Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything that had arrived."""
     query.awaitTermination()
@@ -127,7 +132,7 @@ def hourly_term_counts_stream(
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         counts = (
             batch.select(
-                F.date_trunc("hour", F.col("loaded_at")).alias("hour_start"),
+                utc_hour(F.col("loaded_at")).alias("hour_start"),
                 F.explode(strict_tokens(F.col("text"))).alias("term"),
             )
             .groupBy("hour_start", "term")
