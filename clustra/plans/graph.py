@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clustra.operators import graph
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
-from clustra.sources.lines import parse_edge_lines
+from clustra.sources.lines import parse_edge_lines, write_parsed
 
 PIC = dict(k=5, max_iter=20, init_mode="degree")
 
@@ -119,8 +119,7 @@ def edge_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse exported edges, cluster with power iteration, list each cluster's members."""
     out_dir = work_dir(spark, "pic_job")
-    parsed = parse_edge_lines(read_table(spark, tables_dir, "edge_lines"))
-    parsed.errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed = write_parsed(parse_edge_lines(read_table(spark, tables_dir, "edge_lines")), f"{out_dir}/lines")
     edges = parsed.valid.select("src", "dst", "weight")
     aff = write_table(graph.affinities(edges), f"{out_dir}/affinity")
     assigned = write_table(graph.pic_assign(aff, **PIC), f"{out_dir}/assignments")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clustra.operators import centroids, mixture
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
-from clustra.sources.lines import Parsed, parse_point_lines
+from clustra.sources.lines import Parsed, parse_point_lines, write_parsed
 
 KMEANS = dict(k=2, max_iter=20, seed=1)
 BISECTING = dict(k=10, seed=1, min_divisible=1.0)
@@ -121,12 +121,12 @@ def run_kmeans_job(
 ) -> DataFrame:
     """The k-means job on any (file, line_no, line) table.
 
-    Writes the quarantine of bad lines and the centers table; returns one row per
+    Writes the parsed lines (valid points and the quarantine of bad lines, under
+    ``lines/ok=true`` and ``lines/ok=false``) and the centers table; returns one row per
     cluster with center, n_points, cost and whether it is nearest the probe point.
     """
     out_dir = out_dir or work_dir(spark, "kmeans_job")
-    parsed = parse_point_lines(point_lines)
-    parsed.errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed = write_parsed(parse_point_lines(point_lines), f"{out_dir}/lines")
     fit = centroids.kmeans_fit(parsed.valid, k=k, max_iter=max_iter, seed=seed)
     centers = write_table(fit.centers_df(spark), f"{out_dir}/centers")
     stats = centroids.cluster_stats(centroids.assign_nearest(parsed.valid, fit.centers))
@@ -212,8 +212,7 @@ def bisecting_leaf_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bisecting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, fit bisecting k-means (up to 10 leaves), report leaf center, size and cost."""
     out_dir = work_dir(spark, "bisecting_job")
-    parsed = _parsed(spark, tables_dir)
-    parsed.errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed = write_parsed(_parsed(spark, tables_dir), f"{out_dir}/lines")
     fit = centroids.bisecting_fit(parsed.valid, **BISECTING)
     centers = write_table(fit.centers_df(spark), f"{out_dir}/centers")
     stats = centroids.cluster_stats(centroids.assign_by_tree(parsed.valid, fit))
@@ -272,8 +271,7 @@ def flat_membership_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gmm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, fit the mixture, write components and memberships, report sizes and probe."""
     out_dir = work_dir(spark, "gmm_job")
-    parsed = _parsed(spark, tables_dir)
-    parsed.errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed = write_parsed(_parsed(spark, tables_dir), f"{out_dir}/lines")
     fit = mixture.gmm_fit(parsed.valid, **MIXTURE)
     components = write_table(fit.components_df(spark), f"{out_dir}/components")
     soft = mixture.soft_assign(parsed.valid, fit)

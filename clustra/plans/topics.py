@@ -30,7 +30,7 @@ from clustra.operators.vocabulary import doc_term_counts
 from clustra.plans import text
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
-from clustra.sources.lines import parse_libsvm_lines
+from clustra.sources.lines import parse_libsvm_lines, write_parsed
 
 TOPICS = {LOOSE: 6, STRICT: 2}
 SHOWN = {LOOSE: 6, STRICT: 5}
@@ -193,9 +193,8 @@ def libsvm_lda_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     one. Invalid lines go to a quarantine table.
     """
     out_dir = work_dir(spark, "libsvm_lda_job")
-    parsed = parse_libsvm_lines(read_table(spark, tables_dir, "sparse_lines"))
-    parsed.errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    valid = write_table(parsed.valid, f"{out_dir}/vectors")
+    parsed = write_parsed(parse_libsvm_lines(read_table(spark, tables_dir, "sparse_lines")), f"{out_dir}/lines")
+    valid = parsed.valid
     size = valid.agg(F.max(F.array_max("indices"))).first()[0]
     size = int(size) + 1 if size is not None else 1
     bow = topics.with_vectors(valid.withColumn("size", F.lit(size)))

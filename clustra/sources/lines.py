@@ -31,6 +31,28 @@ class Parsed:
 
     valid: DataFrame
     errors: DataFrame
+    classified: DataFrame | None = None
+    valid_cols: list[str] | None = None
+
+
+def write_parsed(parsed: Parsed, path: str) -> Parsed:
+    """Store a parse once — valid rows and quarantine in one pass — and read both back.
+
+    The classified lines are written partitioned by ``ok``; later steps (fits, reports)
+    read the stored parse instead of parsing the text again.
+    """
+    spark = parsed.valid.sparkSession
+    parsed.classified.withColumn("ok", F.col("reason").isNull()).write.mode("overwrite").partitionBy(
+        "ok"
+    ).parquet(path)
+    stored = spark.read.parquet(path)
+    ok = F.col("ok").cast("boolean")  # partition values are read back as text
+    return Parsed(
+        valid=stored.filter(ok).select("file", "line_no", *parsed.valid_cols),
+        errors=stored.filter(~ok).select("file", "line_no", "line", "reason"),
+        classified=stored.drop("ok"),
+        valid_cols=parsed.valid_cols,
+    )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +74,7 @@ def _classify(lines: DataFrame, reason: Column, extra: dict[str, Column]) -> Dat
 def _split(classified: DataFrame, valid_cols: list[str]) -> Parsed:
     valid = classified.filter(F.col("reason").isNull()).select("file", "line_no", *valid_cols)
     errors = classified.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    return Parsed(valid, errors)
+    return Parsed(valid, errors, classified, valid_cols)
 
 
 def parse_point_lines(lines: DataFrame, dim: int = 4) -> Parsed:
