@@ -18,7 +18,7 @@ _ROW_BITS = 33
 
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
     """Add ``name``: ``start, start + 1, ...`` following ``order`` (which must be total)."""
-    ordered = cut_lineage(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    ordered = cut_lineage(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), cache=True)
     task = F.shiftright("_row", _ROW_BITS)
     sizes = ordered.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,10 +49,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "clustra", *parts, uuid.uuid4().hex])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to reliable storage so later stages do not replay its plan."""
+def cut_lineage(df: DataFrame, cache: bool = False) -> DataFrame:
+    """Materialize ``df`` to reliable storage so later stages do not replay its plan.
+
+    Writing a checkpoint runs the plan twice (a count, then the checkpoint files).
+    With ``cache`` the rows are kept while the checkpoint is written so that an
+    expensive plan — a global sort, a full scan — runs once; cheap plans skip it.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if not cache:
+        return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
