@@ -82,3 +82,40 @@ def test_quantiles_increase(spark, tiny):
     for r in sketches.approx_doc_length_quantiles(spark, tiny).orderBy("corpus", "q").collect():
         per_corpus.setdefault(r["corpus"], []).append(r["tokens"])
     assert all(v == sorted(v) for v in per_corpus.values())
+
+
+def test_loose_topic_reports(spark, tiny):
+    from clustra.plans import text, topics
+
+    ll = topics.lda_log_likelihood(spark, tiny).first()
+    vocab_tokens = text.vocabulary_loose(spark, tiny).agg(F.sum("n")).first()[0]
+    assert ll["tokens"] == vocab_tokens and ll["log_likelihood"] < 0
+    lp = topics.lda_log_perplexity(spark, tiny).first()["log_perplexity"]
+    assert math.isclose(lp, -ll["log_likelihood"] / ll["tokens"], rel_tol=1e-9)
+    mixes = topics.lda_doc_topics(spark, tiny).collect()
+    assert len(mixes) == text.documents(spark, tiny, ["doc_id"]).count()
+    for r in mixes:
+        s = sum(r["topic_distribution"])
+        assert len(r["topic_distribution"]) == 6 and (s == 0 or math.isclose(s, 1.0, rel_tol=1e-6))
+    dominant = topics.doc_dominant_topic(spark, tiny).collect()
+    assert all(1 / 6 - 1e-12 <= r["share"] <= 1 for r in dominant)
+    counts = topics.topic_doc_counts(spark, tiny).agg(F.sum("docs")).first()[0]
+    assert counts == len(dominant)
+    top = topics.topic_top_docs(spark, tiny).orderBy("topic", "rank").collect()
+    for t in range(6):
+        shares = [r["share"] for r in top if r["topic"] == t]
+        assert shares == sorted(shares, reverse=True) and len(shares) <= 10
+    job = topics.lda_loose_job(spark, tiny).collect()
+    assert len(job) == 36
+    for t in range(6):
+        w = [r["weight"] for r in sorted(job, key=lambda r: r["rank"]) if r["topic"] == t]
+        assert w == sorted(w, reverse=True) and all(0 < x < 1 for x in w)
+
+
+def test_stream_scores_equal_batch_scores(spark, tiny):
+    from clustra.plans import streams
+
+    batch = sorted(map(repr, points.kmeans_score_queries(spark, tiny).collect()))
+    stream = sorted(map(repr, streams.stream_score_queries(spark, tiny).select(
+        "query_id", "asked_at", "cluster", "distance").collect()))
+    assert batch == stream
