@@ -31,7 +31,8 @@ class CenterModel:
     model: KMeansModel | BisectingKMeansModel | None = None
     iterations: int | None = None
 
-    def centers_df(self, spark: SparkSession, size_col: str | None = None, sizes=None) -> DataFrame:
+    def centers_df(self, spark: SparkSession) -> DataFrame:
+        """(cluster, center): one row per center, numbered in model order."""
         rows = [(i, [float(x) for x in c]) for i, c in enumerate(self.centers)]
         return spark.createDataFrame(rows, "cluster int, center array<double>")
 

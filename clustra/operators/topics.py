@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -134,8 +134,6 @@ def top_documents(mixes: DataFrame, k: int, per_topic: int) -> DataFrame:
     Each task keeps its own best rows per topic before the final per-topic ranking,
     so no topic's whole document list is ever gathered in one place.
     """
-    from pyspark.sql import Window
-
     exploded = mixes.select(
         "doc_id", F.posexplode("topic_distribution").alias("topic", "share")
     ).withColumn("topic", F.col("topic").cast("int"))
