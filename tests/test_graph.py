@@ -117,3 +117,16 @@ def test_split_join_matches_plain_join(spark, hot):
         got = sorted(map(repr, split_join(big, small, "k", hot, how=how).select("k", "i", "v").collect()))
         want = sorted(map(repr, big.join(small, "k", how).select("k", "i", "v").collect()))
         assert got == want
+
+
+def test_hot_keys_are_bounded_and_find_the_hub(spark):
+    from clustra.operators.skew import hot_keys
+
+    # A hub holding a third of the rows, a few warm keys, and a long tail of singletons.
+    rows = [(0,)] * 300 + [(k,) for k in range(1, 6) for _ in range(20)] + [(k,) for k in range(100, 600)]
+    df = spark.createDataFrame(rows, "k long")
+    hot = hot_keys(df, "k", max_keys=50)
+    assert hot[0] == 0 and len(hot) <= 50
+    assert set(hot) == {0, 1, 2, 3, 4, 5}
+    weighted = spark.createDataFrame([(1, 5.0), (2, 1.0), (3, 94.0)], "k long, w double")
+    assert hot_keys(weighted, "k", max_keys=4, weight="w") == [3]  # bar: 100 / 4 = 25
