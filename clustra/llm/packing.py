@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustra.llm.tokens import slices, token_bytes, tokenizer_path
+from clustra.llm.tokens import tokenizer_path, word_ids
 from clustra.session import work_dir, write_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -85,18 +85,14 @@ def tokenized_pieces(
     """One row per piece of each document's ids (with ``end_id`` last), at most ``capacity`` long."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = token_bytes(tokenizer_path(tokenizer, folder)), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer_path(tokenizer, folder)), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids, at, rows = batch.column(0).to_pylist(), 0, []
-            for run in slices(batch.column(1).to_pylist()):
-                words = [text.replace("\n", " ").split(" ") for text in run]
-                known.learn(set().union(*words))
-                for doc in words:
-                    tokens = b"".join(map(known.__getitem__, doc)) + end
-                    for piece, begin in enumerate(range(0, len(tokens), 4 * capacity)):
-                        part = tokens[begin : begin + 4 * capacity]
-                        rows.append((ids[at], piece, begin // 4, len(part) // 4, zlib.crc32(part)))
-                    at += 1
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = words.of_text(text.as_py()) + end
+                for piece, begin in enumerate(range(0, len(tokens), 4 * capacity)):
+                    part = tokens[begin : begin + 4 * capacity]
+                    rows.append((doc_id, piece, begin // 4, len(part) // 4, zlib.crc32(part)))
             columns = list(zip(*rows)) if rows else [()] * 5
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -116,7 +112,7 @@ def pack_documents(
 ) -> DataFrame:
     """Every document's pieces with their place: ``sequence_id`` and ``offset``.
 
-    The tokenizer must drop white space. A null or empty text is the end id alone. Each
+    The tokenizer must be one with word ends that drops case and white space. A null or empty text is the end id alone. Each
     row of ``docs`` is packed, repeated rows and rows without a doc_id included; other
     columns are not read. An empty table gives an empty result.
     """

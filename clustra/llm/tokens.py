@@ -6,6 +6,7 @@ the tokens of its pieces. Each Python worker remembers the pieces it has seen.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -69,10 +70,78 @@ def token_counts(path: str) -> Memory:
     return Memory(lambda pieces: map(len, encode(path, pieces)))
 
 
-@lru_cache(maxsize=4)
-def token_bytes(path: str) -> Memory:
-    """Ids of each piece as little-endian unsigned 32-bit numbers."""
-    return Memory(lambda pieces: (np.array(ids, "<u4").tobytes() for ids in encode(path, pieces)))
+# What the word tokenizer takes as one piece, for lower-case text below U+0250.
+LATIN_PIECES = re.compile(
+    "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-\u024f]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa00-9²³¹¼½¾a-zªµºß-öø-\u024f]+"
+)
+# Ends every word in the merge table; UTF-8 never holds this byte.
+WORD_END = b"\xff"
+
+
+def byte_letters() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary file."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class WordIds(dict):
+    """Ids of each word as little-endian unsigned 32-bit numbers, for a tokenizer with word ends.
+
+    Words are the parts of a lower-case text between spaces. The tokenizer's merges run
+    in tiktoken, several times as fast for single words; words with letters beyond Latin
+    and texts with a special token's string go to the tokenizer itself. Both give the same ids.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        import tiktoken
+
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        letters, end = byte_letters(), model["end_of_word_suffix"]
+        tokens = [letter + end for letter in letters]
+        tokens += ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+        tokens += letters
+        ranks: dict[bytes, int] = {}
+        ids = []
+        for token in tokens:
+            body = token.removesuffix(end)
+            ranks[bytes(map(letters.__getitem__, body)) + WORD_END * (body != token)] = len(ids)
+            ids.append(model["vocab"][token])
+        ranks[WORD_END] = len(ids)  # only ever seen merged with the byte before it
+        self.ids = [i.to_bytes(4, "little") for i in ids]
+        merges = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
+        self.merge = merges._encode_single_piece
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() or max(word) < "\u0250":
+            pieces = LATIN_PIECES.findall(word)
+            if len(pieces) == 1:
+                ids = b"".join(map(self.ids.__getitem__, self.merge(pieces[0].encode() + WORD_END)))
+            else:
+                ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = as_bytes(encode(self.path, [word])[0])
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > 2 * REMEMBERED:
+            self.clear()
+        if any(s in text for s in special_strings(self.path)) or "Σ" in text:  # its lower case depends on its place
+            return as_bytes(encode(self.path, [text])[0])
+        return b"".join(map(self.__getitem__, text.lower().replace("\n", " ").split(" ")))
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def slices(texts: list[str], chars: int = 2_000_000) -> Iterable[list[str]]:
