@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clustra.llm import packing, token_counts, url_rules, vector_search
+from clustra.llm.near_copies import near_copy_groups
 from clustra.session import read_table
 
 SITE_RULES = [
@@ -35,3 +36,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     judged = url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    return near_copy_groups(read_table(spark, tables_dir, "documents"))
