@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustra.llm import packing, token_counts, url_rules, vector_search
+from clustra.llm import line_templates, mixing, packing, quality, token_counts, url_rules, vector_search
 from clustra.llm.near_copies import near_copy_groups
-from clustra.session import read_table
+from clustra.session import read_table, work_dir, write_table
 
 SITE_RULES = [
     url_rules.SiteRule("net", "/", "block"),
@@ -41,3 +41,26 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, its source's words and target, and the words that the mix takes."""
+    sized = mixing.document_sizes(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "_mix")
+    sized = write_table(sized, work_dir(spark, "document_sizes"))
+    plan = mixing.plan_mix(sized.select("source", "_mix.*"))
+    return mixing.apply_mix(sized, plan).select(
+        "doc_id", "_mix.size", "_mix.source_size", "_mix.target", "_mix.taken", "source", "_mix.copies"
+    )
+
+
+def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "lines.*")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts, tokenizer fit and verdict of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    measured = write_table(quality.measure_quality(docs).drop("text"), work_dir(spark, "quality"))
+    return quality.judge_quality(measured).select("doc_id", "quality.*")
