@@ -11,6 +11,7 @@ and spread over all its documents; a text outside a band is rejected.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustra.llm.tokens import Memory, tokenizer_path
+from clustra.session import work_dir, write_table
 
 SYMBOLS = "#*$%&|<>"
 # Documents from which a language's bands are taken; a smaller language uses all documents' bands.
@@ -43,7 +45,7 @@ def _pieces(path: str) -> tuple[Memory, np.ndarray]:
 
     model = SentencePieceProcessor(model_file=path)
     fallback = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(model.vocab_size())])
-    return Memory(lambda words: (np.array(x, "<u4").tobytes() for x in model.encode(words, num_threads=1))), fallback
+    return Memory(lambda words: (array("I", ids).tobytes() for ids in model.encode(words, num_threads=1))), fallback
 
 
 def words_of(text: str) -> list[str]:
@@ -81,8 +83,7 @@ def measure(text: str | None, path: str) -> tuple:
     if not words:
         return (*base, 0.0, 0.0, 0.0)
     known, fallback = _pieces(path)
-    known.learn(set(words))
-    ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+    ids = np.frombuffer(b"".join(known.of_all(words)), np.uint32)
     seen = np.bincount(ids, minlength=len(fallback))
     # Entropy of order two: from the chance that two tokens of the text are the same.
     pairs, same = max(1, len(ids) * (len(ids) - 1)), int((seen * (seen - 1)).sum())
@@ -135,7 +136,10 @@ def judge_quality(measured: DataFrame, into: str = "quality", width: float = 5.0
     based = measured.filter(~failed)
     overall = based.agg(quartiles.alias("all")).first()["all"]
     by_kind = based.groupBy(q["kind"].alias("_kind")).agg(quartiles.alias("_own"), F.count("*").alias("_n"))
-    by_kind = by_kind.filter(F.col("_n") >= LEAST_FOR_BANDS).drop("_n")
+    # Written first: Spark then knows its size and broadcasts it if it is small.
+    by_kind = write_table(
+        by_kind.filter(F.col("_n") >= LEAST_FOR_BANDS).drop("_n"), work_dir(measured.sparkSession, "quality_bands")
+    )
     slack = F.sqrt(1 + 100 / F.greatest(q["n_words"], F.lit(1)))
     outside = F.lit(False)
     for name, side in sides.items():

@@ -64,6 +64,20 @@ class Memory(dict):
             self.update(zip(part, self.work(part)))
 
 
+    def of_all(self, pieces: list[str]) -> list:
+        """The values of ``pieces``, in order."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        found = list(map(self.get, pieces))
+        missing = [at for at, value in enumerate(found) if value is None]
+        if missing:
+            new = list(dict.fromkeys(pieces[at] for at in missing))
+            self.update(zip(new, self.work(new)))
+            for at in missing:
+                found[at] = self[pieces[at]]
+        return found
+
+
 @lru_cache(maxsize=4)
 def token_counts(path: str) -> Memory:
     """Number of tokens of each piece."""
