@@ -9,7 +9,7 @@ is kept in the first of them and dropped from the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustra.session import work_dir, write_table
@@ -18,13 +18,18 @@ LEADING = 3
 PARTS = 4
 
 
-def _leaves(tokens: Column, n: Column, least_to_generalise: int) -> Column:
-    """The tree's leaves that a line belongs to, as hashes."""
+def _with_leaves(lines: DataFrame, least_to_generalise: int) -> DataFrame:
+    """Add ``leaf``, one row for each of the tree's leaves that a line's ``tokens`` belong to."""
+    n = F.size("tokens")
     size = F.ceil((n - LEADING) / PARTS).cast("int")
-    head = F.xxhash64(n, F.slice(tokens, 1, LEADING))
-    parts = [F.xxhash64(F.slice(tokens, F.lit(LEADING + 1) + i * size, size)) for i in range(PARTS)]
-    open_ones = [F.xxhash64(F.lit(i), head, *parts[:i], *parts[i + 1 :]) for i in range(PARTS)]
-    return F.when(n < least_to_generalise, F.array(F.xxhash64(tokens))).otherwise(F.array(*open_ones))
+    parts = [f"part{i}" for i in range(PARTS)]
+    hashed = lines.withColumns(
+        {"head": F.xxhash64(n, F.slice("tokens", 1, LEADING))}
+        | {name: F.xxhash64(F.slice("tokens", F.lit(LEADING + 1) + i * size, size)) for i, name in enumerate(parts)}
+    )
+    open_ones = [F.xxhash64(F.lit(i), "head", *parts[:i], *parts[i + 1 :]) for i in range(PARTS)]
+    leaves = F.when(n < least_to_generalise, F.array(F.xxhash64("head", *parts))).otherwise(F.array(*open_ones))
+    return hashed.withColumn("leaf", F.explode(leaves)).drop("head", *parts)
 
 
 def drop_recurring_lines(
@@ -47,11 +52,8 @@ def drop_recurring_lines(
     row = {"_doc": F.col(doc_id), "_hash": F.xxhash64(text)}
     lines = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), F.posexplode(F.split(text, "\n")))
     cut = lines.select("doc", "pos", F.split(F.regexp_replace("col", "[0-9]+", "0"), " ").alias("tokens"))
-    counted = cut.withColumn("n", F.size("tokens")).filter(F.col("n") >= min_tokens)
-    found = write_table(
-        counted.select("doc", "pos", F.explode(_leaves(F.col("tokens"), F.col("n"), least_to_generalise)).alias("leaf")),
-        work_dir(docs.sparkSession, "line_leaves"),
-    )
+    leaves = _with_leaves(cut.filter(F.size("tokens") >= min_tokens), least_to_generalise)
+    found = write_table(leaves.select("doc", "pos", "leaf"), work_dir(docs.sparkSession, "line_leaves"))
     recurring = (
         found.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     )
