@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clustra.llm import line_templates, mixing, packing, quality, token_counts, url_rules, vector_search
+from clustra.llm import language_id, line_templates, main_text, mixing, packing, quality, token_counts, url_rules, vector_search
 from clustra.llm.near_copies import near_copy_groups
 from clustra.session import read_table, work_dir, write_table
 
@@ -64,3 +65,19 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     measured = write_table(quality.measure_quality(docs).drop("text"), work_dir(spark, "quality"))
     return quality.judge_quality(measured).select("doc_id", "quality.*")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents, by hash of the id, is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.fit_languages(docs, ~held_out)
+    return language_id.with_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
