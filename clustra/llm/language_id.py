@@ -64,11 +64,12 @@ def train_svm(x: np.ndarray, positive: np.ndarray, strength: float = 10.0, round
 
     Both classes weigh the same. Accelerated gradient descent on the whole sample.
     """
-    rows = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float64)
-    y = np.where(positive, 1.0, -1.0)
-    cost = strength * np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
+    rows = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    y = np.where(positive, 1.0, -1.0).astype(np.float32)
+    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
+    cost = (strength * share).astype(np.float32)
     step = 1 / (1 + 2 * 2 * strength)  # rows have length sqrt(2)
-    w = ahead = np.zeros(rows.shape[1])
+    w = ahead = np.zeros(rows.shape[1], np.float32)
     for i in range(rounds):
         short = np.maximum(0, 1 - y * (rows @ ahead))
         new = ahead - step * (ahead * 1e-3 - 2 * rows.T @ (cost * y * short))

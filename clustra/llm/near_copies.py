@@ -207,3 +207,21 @@ def near_copy_groups(
     return coded.join(component, "code").select(
         "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the smallest doc_id stays.
+
+    Rows with one doc_id are one document. A row without a doc_id counts as the document
+    of its text and stays only if no other row of its group has a doc_id.
+    """
+    # Ids made up from a text come after all others.
+    named = docs.withColumn("_id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)))
+    groups = write_table(
+        near_copy_groups(named.select("_id", "text"), shingle, max_bits, doc_id="_id"), work_dir(docs.sparkSession, "groups")
+    )
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    kept = named.join(copies, "_id", "left_anti")
+    if not groups.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_id"])
+    return kept.select(*docs.columns)
