@@ -156,8 +156,9 @@ def fingerprint_links(codes: DataFrame, max_bits: int = 2, group_limit: int = GR
     done = None
     # At most six rounds: 2^11 codes, under any limit, can differ in the bits that are left.
     for step in range(6):
-        rows = write_table(deal(waiting, masks), f"{base}/{step}")
-        masks = [m for mask in masks for m in _blocks(mask, parts)]
+        # Divided again, a fingerprint can come to the same block by several ways.
+        rows = write_table(deal(waiting, masks).distinct() if step else deal(waiting, masks), f"{base}/{step}")
+        masks = sorted({m for mask in masks for m in _blocks(mask, parts)})
         large = write_table(
             rows.groupBy("mask", "shared").count().filter(F.col("count") > group_limit), f"{base}/{step}-large"
         )

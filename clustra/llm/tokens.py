@@ -19,7 +19,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the one space before it, or white space not followed by a word, or the rest of it.
 SPACED_PIECES = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 # Pieces remembered by a worker before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
