@@ -16,10 +16,10 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # A decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent. NaN, Infinity, "1,25" and empty strings do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A base-10 integer: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def trim_controls(col: Column | str) -> Column:

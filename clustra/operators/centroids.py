@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clustra.functions.vectors import all_squared_distances, has_length_finite, nearest_center
-from clustra.session import fit_partitions
+from clustra.session import spread_for_fit
 
 VECTOR_COL = "_vector"
 
@@ -40,8 +40,7 @@ class CenterModel:
 def _with_vector(points: DataFrame, features: str) -> DataFrame:
     if points.storageLevel.useMemory or points.storageLevel.useDisk:
         return points.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
-    spread = points.repartition(fit_partitions(points.sparkSession))
-    return spread.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
+    return spread_for_fit(points).select(array_to_vector(F.col(features)).alias(VECTOR_COL))
 
 
 def kmeans_fit(
@@ -169,9 +168,7 @@ def cost_by_k(
     grouped aggregation with at most k result rows.
     """
     spark = points.sparkSession
-    points = (
-        points.select(features).repartition(fit_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    points = spread_for_fit(points.select(features)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for k in ks:
@@ -197,9 +194,10 @@ def save_model(model: CenterModel, path: str) -> str:
     return path
 
 
-def load_kmeans(path: str) -> CenterModel:
-    """Load a k-means model saved by ``save_model``."""
-    model = KMeansModel.load(path)
+def load_kmeans(path: str, spark: SparkSession | None = None) -> CenterModel:
+    """Load a k-means model saved by ``save_model``, in the given session or else the active one."""
+    reader = KMeansModel.read()
+    model = (reader.session(spark) if spark else reader).load(path)
     return CenterModel([[float(x) for x in c] for c in model.clusterCenters()], model)
 
 

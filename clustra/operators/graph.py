@@ -46,8 +46,8 @@ def usable_weight(weight: Column) -> Column:
     return (weight > 0) & ~F.isnan(weight)
 
 
-def validate_edges(edges: DataFrame) -> ValidatedEdges:
-    """Distinct edge rows split into kept edges and rejected rows with a ``problem``.
+def check_edges(edges: DataFrame) -> DataFrame:
+    """Distinct edge rows with ``problem``, which is null for edges that a graph job may use.
 
     Rejected: a null weight (``null_weight``) or one below 0 (``negative_weight``).
     NaN, zero, self-loops and parallel edges are kept.
@@ -56,12 +56,26 @@ def validate_edges(edges: DataFrame) -> ValidatedEdges:
     problem = F.when(F.col("weight").isNull(), "null_weight").when(
         F.col("weight") < 0, "negative_weight"
     )
-    tagged = distinct.withColumn("problem", problem)
+    return distinct.withColumn("problem", problem)
+
+
+def split_checked(tagged: DataFrame) -> ValidatedEdges:
     kept = tagged.filter(F.col("problem").isNull()).drop("problem")
     rejected = tagged.filter(F.col("problem").isNotNull())
     return ValidatedEdges(kept, rejected)
 
 
+def validate_edges(edges: DataFrame) -> ValidatedEdges:
+    """Kept edges and rejected rows, not written anywhere."""
+    return split_checked(check_edges(edges))
+
+
+def write_checked(tagged: DataFrame, path: str) -> ValidatedEdges:
+    """Store checked edges in one pass, kept and rejected rows apart, and read both back."""
+    tagged.withColumn("rejected", F.col("problem").isNotNull()).write.partitionBy("rejected").parquet(path)
+    return split_checked(tagged.sparkSession.read.parquet(path).drop("rejected"))
+
+
 def out_degrees(kept: DataFrame) -> DataFrame:
     """(vertex, out_degree, out_edges) for every endpoint; a pure sink gets zeros."""
     w = F.col("weight")

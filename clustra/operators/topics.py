@@ -19,7 +19,7 @@ from pyspark.storagelevel import StorageLevel
 
 from clustra.functions.vectors import argmax
 from clustra.operators.vocabulary import to_sparse_vector
-from clustra.session import ensure_checkpoint_dir, fit_partitions
+from clustra.session import ensure_checkpoint_dir, spread_for_fit
 
 TOPIC_CONCENTRATION = 1.1
 
@@ -40,7 +40,7 @@ def spread_for_inference(bow: DataFrame) -> DataFrame:
     Topic inference costs many iterations per document, so the vectors are spread
     once and kept for the likelihood, perplexity and topic-mix passes.
     """
-    return bow.repartition(fit_partitions(bow.sparkSession)).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread_for_fit(bow).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lda_fit(
@@ -55,9 +55,7 @@ def lda_fit(
     """EM LDA on a table with a ``features`` sparse-vector column."""
     ensure_checkpoint_dir(bow.sparkSession)
     alpha = doc_concentration if doc_concentration is not None else default_doc_concentration(k)
-    data = bow.select("features").repartition(fit_partitions(bow.sparkSession)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    data = spread_for_fit(bow.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = LDA(
             k=k,

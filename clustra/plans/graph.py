@@ -15,7 +15,7 @@ from clustra.operators import graph
 from clustra.operators.centroids import cluster_values
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
-from clustra.sources.lines import parse_edge_lines, write_parsed
+from clustra.sources.lines import Parsed, parse_edge_lines, write_parsed
 
 PIC = dict(k=5, max_iter=20, init_mode="degree")
 
@@ -40,27 +40,34 @@ def _assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return memoized(spark, ("pic", tables_dir), build)
 
 
+def _checked(spark: SparkSession, tables_dir: str) -> graph.ValidatedEdges:
+    """The distinct similarities, written once: kept edges and the quarantine of rejected rows."""
+
+    def build() -> graph.ValidatedEdges:
+        return graph.write_checked(graph.check_edges(_similarities(spark, tables_dir)), work_dir(spark, "similarities"))
+
+    return memoized(spark, ("similarities", tables_dir), build)
+
+
 def validate_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct similarity rows no graph job may use: null or negative weights."""
-    rejected = graph.validate_edges(_similarities(spark, tables_dir)).rejected
-    return rejected.select("src", "dst", "weight", "recorded_at", "problem")
+    return _checked(spark, tables_dir).rejected.select("src", "dst", "weight", "recorded_at", "problem")
 
 
 def weighted_out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive outgoing weight sum and edge count of every endpoint."""
-    return graph.out_degrees(graph.validate_edges(_similarities(spark, tables_dir)).kept)
+    return graph.out_degrees(_checked(spark, tables_dir).kept)
 
 
 def normalized_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source of the normalized graph: degree, floor flag, normalized sum, edges."""
-    return graph.row_sums(graph.validate_edges(_similarities(spark, tables_dir)).kept)
+    return graph.row_sums(_checked(spark, tables_dir).kept)
 
 
 def graph_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable rows, then write every edge with its normalized weight."""
     out_dir = work_dir(spark, "graph_normalize_job")
-    checked = graph.validate_edges(_similarities(spark, tables_dir))
-    checked.rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked = _checked(spark, tables_dir)
     normalized = graph.normalize_edges(checked.kept)
     return write_table(
         normalized.select("src", "dst", "weight", "recorded_at", "norm_weight"), f"{out_dir}/normalized"
@@ -107,21 +114,29 @@ def similarity_input_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.input_report(_similarities(spark, tables_dir))
 
 
+def _edge_lines(spark: SparkSession, tables_dir: str) -> Parsed:
+    """The edge lines, parsed and written once: valid edges and the quarantine of all others."""
+
+    def build() -> Parsed:
+        return write_parsed(parse_edge_lines(read_table(spark, tables_dir, "edge_lines")), work_dir(spark, "edges"))
+
+    return memoized(spark, ("edges", tables_dir), build)
+
+
 def parse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid exported similarity lines as typed directed edges."""
-    return parse_edge_lines(read_table(spark, tables_dir, "edge_lines")).valid
+    return _edge_lines(spark, tables_dir).valid
 
 
 def edge_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported similarity lines that are not valid edges, with the first reason."""
-    return parse_edge_lines(read_table(spark, tables_dir, "edge_lines")).errors
+    return _edge_lines(spark, tables_dir).errors
 
 
 def pic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse exported edges, cluster with power iteration, list each cluster's members."""
     out_dir = work_dir(spark, "pic_job")
-    parsed = write_parsed(parse_edge_lines(read_table(spark, tables_dir, "edge_lines")), f"{out_dir}/lines")
-    edges = parsed.valid.select("src", "dst", "weight")
+    edges = _edge_lines(spark, tables_dir).valid.select("src", "dst", "weight")
     aff = write_table(graph.affinities(edges), f"{out_dir}/affinity")
     assigned = write_table(graph.pic_assign(aff, **PIC), f"{out_dir}/assignments")
     return graph.member_lists(assigned).select("cluster", "members")

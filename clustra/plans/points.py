@@ -26,7 +26,12 @@ MIXTURE_PROBE = [8.1, 7.1, 9.1, 228.0]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> Parsed:
-    return parse_point_lines(read_table(spark, tables_dir, "point_lines"))
+    """The point lines, parsed and written once: valid points and the quarantine of all others."""
+
+    def build() -> Parsed:
+        return write_parsed(parse_point_lines(read_table(spark, tables_dir, "point_lines")), work_dir(spark, "points"))
+
+    return memoized(spark, ("points", tables_dir), build)
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest 2-means center and distance for every exported point."""
     assigned = centroids.assign_nearest(_points(spark, tables_dir), _kmeans(spark, tables_dir).centers)
-    return assigned.select("file", "line_no", "cluster", "distance")
+    return write_table(assigned.select("file", "line_no", "cluster", "distance"), work_dir(spark, "kmeans_assign"))
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def kmeans_model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = centroids.kmeans_fit(_points(spark, tables_dir), **KMEANS)
     centroids.save_model(fit, path)
     second = spark.newSession()
-    loaded = centroids.load_kmeans(path)
+    loaded = centroids.load_kmeans(path, second)
     if loaded.centers != fit.centers:
         raise RuntimeError("loaded k-means centers differ from the saved ones")
     queries = read_table(second, tables_dir, "query_points")
@@ -211,7 +216,7 @@ def bisecting_leaf_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bisecting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, fit bisecting k-means (up to 10 leaves), report leaf center, size and cost."""
     out_dir = work_dir(spark, "bisecting_job")
-    parsed = write_parsed(_parsed(spark, tables_dir), f"{out_dir}/lines")
+    parsed = _parsed(spark, tables_dir)
     fit = centroids.bisecting_fit(parsed.valid, **BISECTING)
     centers = write_table(fit.centers_df(spark), f"{out_dir}/centers")
     stats = centroids.cluster_stats(centroids.assign_by_tree(parsed.valid, fit))
@@ -237,12 +242,14 @@ def _soft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gmm_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most probable mixture component of every exported point."""
-    return _soft(spark, tables_dir).select("file", "line_no", "cluster")
+    assigned = _soft(spark, tables_dir).select("file", "line_no", "cluster")
+    return write_table(assigned, work_dir(spark, "gmm_assign"))
 
 
 def gmm_soft_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership probabilities of every exported point."""
-    return _soft(spark, tables_dir).select("file", "line_no", "probability")
+    memberships = _soft(spark, tables_dir).select("file", "line_no", "probability")
+    return write_table(memberships, work_dir(spark, "gmm_soft_assign"))
 
 
 def gmm_score_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +277,7 @@ def flat_membership_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gmm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, fit the mixture, write components and memberships, report sizes and probe."""
     out_dir = work_dir(spark, "gmm_job")
-    parsed = write_parsed(_parsed(spark, tables_dir), f"{out_dir}/lines")
+    parsed = _parsed(spark, tables_dir)
     fit = mixture.gmm_fit(parsed.valid, **MIXTURE)
     components = write_table(fit.components_df(spark), f"{out_dir}/components")
     soft = mixture.soft_assign(parsed.valid, fit)

@@ -2,7 +2,8 @@
 
 Several reports use the same fit (the 2-means model of the exported points, the
 two-component mixture, the topic models). Each is fitted once per Spark application
-and input folder and then reused, instead of being refitted for every report.
+and input folder and then reused, instead of being refitted for every report. A table
+that is rewritten meanwhile is fitted anew.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from clustra.session import folder_state
+
 _FITS: dict[tuple, Any] = {}
 
 
 def memoized(spark: SparkSession, key: tuple, fit: Callable[[], Any]) -> Any:
-    """Return the fit stored under ``key`` for this application, fitting it on first use."""
-    full_key = (spark.sparkContext.applicationId, *key)
+    """Return what is stored under ``key``, (name, tables_dir, ...), fitting it on first use."""
+    full_key = (spark.sparkContext.applicationId, *key, folder_state(spark, key[1]))
     if full_key not in _FITS:
         _FITS[full_key] = fit()
     return _FITS[full_key]

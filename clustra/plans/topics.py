@@ -212,8 +212,9 @@ def libsvm_lda_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid libsvm lines as (file, line_no, label, indices, values), indices 0-based."""
-    return parse_libsvm_lines(read_table(spark, tables_dir, "sparse_lines")).valid
+    """Valid libsvm lines as (file, line_no, label, indices, values), indices 0-based; the others go to a quarantine."""
+    lines = parse_libsvm_lines(read_table(spark, tables_dir, "sparse_lines"))
+    return write_parsed(lines, work_dir(spark, "sparse_vectors")).valid
 
 
 def libsvm_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

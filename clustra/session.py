@@ -1,14 +1,13 @@
 """Session helpers: where jobs keep durable intermediate data, and how tables are read.
 
 Iterative fits and multi-step jobs cut their lineage by writing to reliable storage.
-The place for that is the cluster's shared checkpoint folder, named by the session
-setting ``spark.checkpoint.dir``. A folder is only invented when nothing is set and
-Spark runs in local mode (tests, laptops); on a cluster an unset folder is an error.
+The place for that is the shared folder named by the session setting
+``spark.checkpoint.dir``. Where it is not set, a folder under the session's warehouse
+serves, which all executors reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs, as configured for the session."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_SETTING} is not set; point it at a shared folder "
-                "(for example on HDFS or object storage) that every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="clustra-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+    """Shared folder for checkpoints and job outputs."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 
 
@@ -77,12 +63,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for the input of an iterative fit: one per core of the application.
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """The input of an iterative fit in at least as many partitions as there are cores.
 
-    Small inputs come out of a shuffle coalesced into a handful of partitions, which
-    would leave most cores idle for every iteration of a fit; spreading the input once
-    before it is persisted costs one shuffle and pays off on each pass. More partitions
-    than cores only add per-iteration exchange cost to graph-based fits.
+    Small inputs often come in a handful of partitions, which would leave most cores idle
+    in every iteration. An input that has enough partitions keeps them all.
     """
-    return max(1, spark.sparkContext.defaultParallelism)
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and modification times of what a folder holds; changes when a table is rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in listed))

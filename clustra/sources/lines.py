@@ -120,7 +120,7 @@ def parse_edge_lines(lines: DataFrame) -> Parsed:
     return _split(classified, ["src", "dst", "weight"])
 
 
-_PAIR_PATTERN = r"^[+-]?[0-9]+:[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PAIR_PATTERN = r"\A[+-]?[0-9]+:[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_libsvm_lines(lines: DataFrame) -> Parsed:

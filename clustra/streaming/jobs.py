@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.clustering import LocalLDAModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +44,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def _batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in outputs(batch).items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)  # the source and the stream's state are read once for all outputs
+        try:
+            for name, df in outputs(batch).items():
+                df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
