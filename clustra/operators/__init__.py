@@ -1 +1 @@
-"""DataFrame operators: vocabularies, clustering, mixtures, topics, graphs, sketches."""
+"""DataFrame operators: vocabularies, centroids, mixtures, topics, graphs, sketches."""

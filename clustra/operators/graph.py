@@ -215,7 +215,7 @@ def power_iteration(aff: DataFrame, steps: int = 20, floor: float = DEGREE_FLOOR
 
 
 def pic_assign(aff: DataFrame, k: int = 5, max_iter: int = 20, init_mode: str = "degree") -> DataFrame:
-    """(vertex, cluster) by MLlib power iteration clustering on undirected affinities."""
+    """(vertex, cluster) by MLlib's power iteration on undirected affinities."""
     pic = PowerIterationClustering(
         k=k, maxIter=max_iter, initMode=init_mode, srcCol="a", dstCol="b", weightCol="affinity"
     )

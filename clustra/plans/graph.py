@@ -1,7 +1,7 @@
 """Reports and jobs over similarity graphs.
 
 Typed edges come from the ``similarities`` table; text exports of edges come from
-``edge_lines`` and are parsed first. Power iteration clustering works on undirected
+``edge_lines`` and are parsed first. Power iteration grouping works on undirected
 affinities: repeated rows count once, unusable weights and self-loops are left out,
 and the weights of a pair add up over both directions.
 """
@@ -85,7 +85,7 @@ def pic_power_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pic_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Power iteration clustering of the typed graph into five clusters."""
+    """Five groups of the typed graph's vertices by power iteration."""
     return _assignments(spark, tables_dir)
 
 
