@@ -265,6 +265,12 @@ def gmm_best_of_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def gmm_component_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance between the two components of the mixture fits for seeds 1..5; flags fits with close means."""
+    settings = {k: v for k, v in MIXTURE.items() if k not in ("k", "seed")}
+    return mixture.overlap_by_seed(_points(spark, tables_dir), [1, 2, 3, 4, 5], **settings)
+
+
 def flat_membership_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query points whose every weighted component density underflows."""
     flat = mixture.flat_memberships(_scorable_queries(spark, tables_dir), _mixture(spark, tables_dir))
