@@ -15,6 +15,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("clustra-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-"))
