@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustra.session import write_table
-
 
 def _rank_struct(df: DataFrame, time_col: str, tie_col: str) -> F.Column:
     rest = [c for c in df.columns if c not in (time_col, tie_col)]
@@ -41,29 +39,25 @@ def latest_per_key(df: DataFrame, key: str, time_col: str, tie_col: str) -> Data
     ).select(*df.columns)
 
 
-def merge_latest(table: DataFrame | None, batch: DataFrame, key: str, time_col: str, tie_col: str) -> DataFrame:
-    """The keyed table after merging ``batch``: each key keeps its newest row."""
-    combined = batch if table is None else table.unionByName(batch)
-    return latest_per_key(combined, key, time_col, tie_col)
-
-
 def upsert_batches(
-    spark: SparkSession,
-    batches: list[DataFrame],
-    table_dir: str,
-    key: str,
-    time_col: str,
-    tie_col: str,
+    batches: DataFrame, table_dir: str, batch: str, key: str, time_col: str, tie_col: str
 ) -> DataFrame:
-    """Merge each batch into a keyed Parquet table, writing a new version per merge.
+    """Merge rows into a keyed table, in which every batch has a partition of its own.
 
-    Returns the final version. Every version is a complete table, so a failed merge
-    leaves the previous version intact and can simply be re-run.
+    ``batch`` names the column that tells the batches apart. Each partition holds the
+    newest row of every key in that batch, and a merge writes the partitions of its own
+    batches only: merging a batch again replaces its partition, and no merge touches the
+    rows of other batches. Returns ``read_latest``, the newest row per key over all of them.
     """
-    current = None
-    for version, batch in enumerate(batches):
-        merged = merge_latest(current, batch, key, time_col, tie_col)
-        current = write_table(merged, f"{table_dir}/v={version:06d}")
-    if current is None:
-        raise ValueError("no batch to merge")
-    return current
+    newest = latest_per_key(batches.withColumn("_key", F.struct(batch, key)), "_key", time_col, tie_col)
+    newest.drop("_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        batch
+    ).parquet(table_dir)
+    return read_latest(batches.sparkSession, table_dir, batch, key, time_col, tie_col)
+
+
+def read_latest(
+    spark: SparkSession, table_dir: str, batch: str, key: str, time_col: str, tie_col: str
+) -> DataFrame:
+    """One row per key: the newest among all merged batches."""
+    return latest_per_key(spark.read.parquet(table_dir).drop(batch), key, time_col, tie_col)

@@ -11,14 +11,13 @@ join with the vocabulary in which the k x n topic rows are the broadcast side.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import LDA, DistributedLDAModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clustra.functions.vectors import argmax
-from clustra.operators.vocabulary import to_sparse_vector
+from clustra.operators.inference import TopicTable
 from clustra.session import ensure_checkpoint_dir, spread_for_fit
 
 TOPIC_CONCENTRATION = 1.1
@@ -29,20 +28,6 @@ def default_doc_concentration(k: int) -> float:
     return 50.0 / k + 1.0
 
 
-def with_vectors(bow: DataFrame) -> DataFrame:
-    """Add ``features``, the ML sparse vector of (size, indices, values)."""
-    return bow.withColumn("features", to_sparse_vector())
-
-
-def spread_for_inference(bow: DataFrame) -> DataFrame:
-    """Count vectors spread over enough tasks for per-document inference, persisted.
-
-    Topic inference costs many iterations per document, so the vectors are spread
-    once and kept for the likelihood, perplexity and topic-mix passes.
-    """
-    return spread_for_fit(bow).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def lda_fit(
     bow: DataFrame,
     k: int,
@@ -73,12 +58,16 @@ def lda_fit(
     return model
 
 
-def describe_topics(model: DistributedLDAModel | LocalLDAModel, max_terms: int) -> DataFrame:
-    """(topic, term_ids, weights): the heaviest ``max_terms`` terms of every topic."""
-    return model.describeTopics(max_terms).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.col("termIndices").cast("array<int>").alias("term_ids"),
-        F.col("termWeights").cast("array<double>").alias("weights"),
+def describe_topics(topics: TopicTable, max_terms: int) -> DataFrame:
+    """(topic, term_ids, weights): the heaviest ``max_terms`` terms of every topic (ties: lower id)."""
+    pairs = F.posexplode(F.array(*topics.columns)).alias("topic", "weight")
+    order = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term_id").asc())
+    ranked = topics.weights().select("term_id", pairs).withColumn("rank", F.row_number().over(order))
+    return (
+        ranked.filter(F.col("rank") <= max_terms)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "term_id", "weight"))).alias("r"))
+        .select("topic", F.col("r.term_id").alias("term_ids"), F.col("r.weight").alias("weights"))
     )
 
 
@@ -107,16 +96,6 @@ def name_topic_terms(topics: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def topic_mix(model: DistributedLDAModel | LocalLDAModel, bow: DataFrame) -> DataFrame:
-    """(doc_id, topic_distribution): inferred topic mix of every document.
-
-    A document without a vocabulary term gets all zeros.
-    """
-    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
-    out = local.setTopicDistributionCol("_mix").transform(bow)
-    return out.select("doc_id", vector_to_array("_mix").alias("topic_distribution"))
-
-
 def dominant_topic(mixes: DataFrame) -> DataFrame:
     """(doc_id, topic, share): the largest entry of each non-zero mix (ties: lower topic)."""
     return mixes.filter(F.exists("topic_distribution", lambda x: x > 0)).select(
@@ -129,16 +108,9 @@ def dominant_topic(mixes: DataFrame) -> DataFrame:
 def top_documents(mixes: DataFrame, k: int, per_topic: int) -> DataFrame:
     """(topic, rank, doc_id, share): the ``per_topic`` documents with the largest share.
 
-    Each task keeps its own best rows per topic before the final per-topic ranking,
-    so no topic's whole document list is ever gathered in one place.
+    Spark keeps only the best rows of each task before it ranks a topic's documents.
     """
-    exploded = mixes.select(
-        "doc_id", F.posexplode("topic_distribution").alias("topic", "share")
-    ).withColumn("topic", F.col("topic").cast("int"))
     order = Window.partitionBy("topic").orderBy(F.col("share").desc(), F.col("doc_id").asc())
-    # Pre-filter per partition: a row can only be globally top-n if it is top-n in its task.
-    local = exploded.withColumn("_part", F.spark_partition_id())
-    local_order = Window.partitionBy("_part", "topic").orderBy(F.col("share").desc(), F.col("doc_id").asc())
-    candidates = local.withColumn("_r", F.row_number().over(local_order)).filter(F.col("_r") <= per_topic)
-    ranked = candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_topic)
-    return ranked.select("topic", F.col("rank").cast("int"), "doc_id", "share")
+    shares = mixes.select("doc_id", F.posexplode("topic_distribution").alias("topic", "share"))
+    ranked = shares.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_topic)
+    return ranked.select(F.col("topic").cast("int"), F.col("rank").cast("int"), "doc_id", "share")

@@ -10,7 +10,7 @@ every document does not become one task's entire workload.
 from __future__ import annotations
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,21 +100,35 @@ def count_vectors(docs: DataFrame, tf: DataFrame, size: int) -> DataFrame:
     )
 
 
-def to_sparse_vector(size: str = "size", indices: str = "indices", values: str = "values") -> F.Column:
-    """Build an ML sparse vector from (size, indices, values) columns, inside the JVM.
+def write_vectors(bow: DataFrame, path: str) -> None:
+    """Store (.., size, indices, values) rows with the three as one column ``features``.
 
-    The vector type's storage layout is a struct (type, size, indices, values);
-    serializing that struct and reading it back with the vector schema makes the
-    conversion without a Python UDF.
+    The column has the layout in which Spark stores ML vectors, so ``read_vectors`` gets
+    vectors and ``read_counts`` plain columns, neither with a conversion.
     """
     layout = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.col(size).cast("int").alias("size"),
-        F.col(indices).alias("indices"),
-        F.col(values).alias("values"),
+        F.lit(0).cast("tinyint").alias("type"), F.col("size").cast("int").alias("size"), "indices", "values"
     )
-    schema = T.StructType([T.StructField("v", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(layout.alias("v"))), schema)["v"]
+    bow.withColumn("features", layout).drop("size", "indices", "values").write.parquet(path)
+
+
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_vectors`` stored, with ``features`` as ML sparse vectors."""
+    stored = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, VectorUDT() if f.name == "features" else f.dataType) for f in stored]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_vectors`` stored, with the columns size, indices and values."""
+    stored = spark.read.parquet(path)
+    return stored.select(*[c for c in stored.columns if c != "features"], "features.size", "features.indices", "features.values")
+
+
+def vector_entries(bow: DataFrame) -> DataFrame:
+    """(doc_id, term_id, tf): one row per non-zero count of (doc_id, .., indices, values) rows."""
+    pairs = F.explode(F.arrays_zip(F.col("indices").alias("term_id"), F.col("values").alias("tf")))
+    return bow.select("doc_id", pairs.alias("e")).select("doc_id", "e.term_id", "e.tf")
 
 
 def coverage(tokens: DataFrame, vocab: DataFrame, dropped: list[str], hot: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ checkpoint root.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustra.operators import centroids, mixture
@@ -34,6 +34,11 @@ def _parsed(spark: SparkSession, tables_dir: str) -> Parsed:
     return memoized(spark, ("points", tables_dir), build)
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed(spark, tables_dir).valid
 

@@ -39,6 +39,11 @@ def preset_tokens(spark: SparkSession, tables_dir: str, preset: str) -> DataFram
 def preset_counts(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
     """Term counts of a preset, without the terms of its stop list (if any)."""
     counts = vocabulary.term_counts(preset_tokens(spark, tables_dir, preset))
+    return without_stop_terms(spark, tables_dir, preset, counts)
+
+
+def without_stop_terms(spark: SparkSession, tables_dir: str, preset: str, counts: DataFrame) -> DataFrame:
+    """Term counts without the terms of the preset's stop list (if any)."""
     stop_list = STOP_LIST[preset]
     if stop_list is not None:
         stops = read_table(spark, tables_dir, "stop_terms").filter(F.col("list") == stop_list)
@@ -48,40 +53,48 @@ def preset_counts(spark: SparkSession, tables_dir: str, preset: str) -> DataFram
 
 @dataclass
 class Vocabulary:
-    """A preset's vocabulary table, its size, dropped terms and frequent terms."""
+    """A vocabulary table, its size, dropped terms and frequent terms."""
 
     table: DataFrame
     size: int
     dropped: list[str]
     hot: list[str]
 
+    def hot_ids(self) -> list[int]:
+        """Ids of the frequent terms that the vocabulary keeps."""
+        return [r["term_id"] for r in self.table.filter(F.col("term").isin(self.hot)).select("term_id").collect()]
+
 
 def preset_vocabulary(spark: SparkSession, tables_dir: str, preset: str) -> Vocabulary:
     """The preset's vocabulary, built and written once per application."""
 
     def build() -> Vocabulary:
         counts = preset_counts(spark, tables_dir, preset)
-        counts = write_table(counts, work_dir(spark, "term_counts", preset))
-        vocab = vocabulary.build_vocabulary(counts, DROP_TOP[preset])
-        table = write_table(vocab, work_dir(spark, "vocabulary", preset))
-        dropped = [r["term"] for r in vocabulary.top_terms(counts, DROP_TOP[preset]).collect()]
-        hot = vocabulary.frequent_terms(counts)
-        return Vocabulary(table, table.count(), dropped, hot)
+        return write_vocabulary(write_table(counts, work_dir(spark, "term_counts", preset)), DROP_TOP[preset])
 
     return memoized(spark, ("vocabulary", tables_dir, preset), build)
 
 
-def preset_bow(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
-    """(doc_id, size, indices, values) count vectors of every distinct document."""
+def write_vocabulary(counts: DataFrame, drop_top: int) -> Vocabulary:
+    """Build and write the vocabulary of stored term counts."""
+    vocab = vocabulary.build_vocabulary(counts, drop_top)
+    table = write_table(vocab, work_dir(counts.sparkSession, "vocabulary"))
+    dropped = [r["term"] for r in vocabulary.top_terms(counts, drop_top).collect()]
+    return Vocabulary(table, table.count(), dropped, vocabulary.frequent_terms(counts))
+
+
+def stored_vectors(spark: SparkSession, tables_dir: str, preset: str) -> str:
+    """Folder with the count vectors of every distinct document, written once per application."""
 
-    def build() -> DataFrame:
+    def build() -> str:
         vocab = preset_vocabulary(spark, tables_dir, preset)
-        tokens = preset_tokens(spark, tables_dir, preset)
-        tf = vocabulary.doc_term_counts(tokens, vocab.table, vocab.hot)
-        bow = vocabulary.count_vectors(tokens, tf, vocab.size)
-        return write_table(bow, work_dir(spark, "count_vectors", preset))
+        tf = vocabulary.doc_term_counts(preset_tokens(spark, tables_dir, preset), vocab.table, vocab.hot)
+        path = work_dir(spark, "count_vectors", preset)
+        ids = documents(spark, tables_dir, ["doc_id"])  # without the texts, which would be shuffled again
+        vocabulary.write_vectors(vocabulary.count_vectors(ids, tf, vocab.size), path)
+        return path
 
-    return memoized(spark, ("bow", tables_dir, preset), build)
+    return memoized(spark, ("vectors", tables_dir, preset), build)
 
 
 # ---- tokens ----------------------------------------------------------------------
@@ -157,7 +170,7 @@ def doc_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One strict count vector per document, empty documents included."""
-    return preset_bow(spark, tables_dir, STRICT)
+    return vocabulary.read_counts(spark, stored_vectors(spark, tables_dir, STRICT))
 
 
 def vocab_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

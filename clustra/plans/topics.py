@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 from clustra.functions.tokens import LOOSE, STRICT
 from clustra.operators import em_topics, topics
-from clustra.operators.vocabulary import doc_term_counts
+from clustra.operators.inference import TopicTable, score_documents, topics_bound, write_topics
+from clustra.operators.vocabulary import (
+    doc_term_counts, read_counts, read_vectors, vector_entries, write_vectors,
+)
 from clustra.plans import text
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
@@ -42,47 +45,59 @@ CHECKPOINT_EVERY = 5
 @dataclass
 class FittedTopics:
     model: DistributedLDAModel
-    bow: DataFrame
-    vocab: DataFrame
-    tokens: int
-    _log_likelihood: float | None = None
+    topics: TopicTable
+    vocab: text.Vocabulary
+
+
+@dataclass
+class CorpusScores:
+    """Topic mix of every document, and how well the model fits the whole corpus."""
 
-    def log_likelihood(self) -> float:
-        """Variational lower bound on the corpus log likelihood (computed once)."""
-        if self._log_likelihood is None:
-            self._log_likelihood = float(self.model.logLikelihood(self.bow))
-        return self._log_likelihood
+    mixes: DataFrame
+    log_likelihood: float
+    tokens: int
 
+    @property
     def log_perplexity(self) -> float:
         """Upper bound on the log perplexity: minus the bound per corpus token."""
-        return -self.log_likelihood() / self.tokens if self.tokens else float("nan")
+        return -self.log_likelihood / self.tokens if self.tokens else float("nan")
+
+
+def fit_topics(spark: SparkSession, vectors: DataFrame, vocab: text.Vocabulary, preset: str) -> FittedTopics:
+    """Fit the preset's model on count vectors and write its topic table."""
+    model = topics.lda_fit(
+        vectors, k=TOPICS[preset], max_iter=MAX_ITER, seed=SEED, checkpoint_interval=CHECKPOINT_EVERY
+    )
+    return FittedTopics(model, write_topics(spark, model, work_dir(spark, "topic_model", preset)), vocab)
 
 
 def fitted(spark: SparkSession, tables_dir: str, preset: str) -> FittedTopics:
-    """The preset's LDA model with the count vectors and vocabulary it was fitted on."""
+    """The preset's LDA model with its topic table and the vocabulary it was fitted on."""
 
     def build() -> FittedTopics:
-        vocab = text.preset_vocabulary(spark, tables_dir, preset)
-        bow = topics.spread_for_inference(topics.with_vectors(text.preset_bow(spark, tables_dir, preset)))
-        model = topics.lda_fit(
-            bow,
-            k=TOPICS[preset],
-            max_iter=MAX_ITER,
-            seed=SEED,
-            checkpoint_interval=CHECKPOINT_EVERY,
-        )
-        total = bow.agg(F.sum(F.aggregate("values", F.lit(0.0), lambda a, v: a + v))).first()[0]
-        return FittedTopics(model, bow, vocab.table, int(total or 0))
+        vectors = read_vectors(spark, text.stored_vectors(spark, tables_dir, preset))
+        return fit_topics(spark, vectors, text.preset_vocabulary(spark, tables_dir, preset), preset)
 
     return memoized(spark, ("lda", tables_dir, preset), build)
 
 
-def _mixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    def build() -> DataFrame:
+def corpus_scores(spark: SparkSession, tables_dir: str) -> CorpusScores:
+    """The corpus under the loose model: one pass gives both the mixes and the likelihood."""
+
+    def build() -> CorpusScores:
         fit = fitted(spark, tables_dir, LOOSE)
-        return write_table(topics.topic_mix(fit.model, fit.bow), work_dir(spark, "topic_mix", LOOSE))
+        bow = read_counts(spark, text.stored_vectors(spark, tables_dir, LOOSE))
+        scored = score_documents(bow, vector_entries(bow), fit.topics, fit.vocab.hot_ids())
+        scored = write_table(scored, work_dir(spark, "topic_mix", LOOSE))
+        bound = scored.agg(F.sum("bound")).first()[0] or 0.0
+        tokens = fit.vocab.table.agg(F.sum("n")).first()[0]
+        return CorpusScores(scored.drop("bound"), bound + topics_bound(fit.topics), int(tokens))
+
+    return memoized(spark, ("scores", tables_dir, LOOSE), build)
 
-    return memoized(spark, ("mixes", tables_dir, LOOSE), build)
+
+def _mixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corpus_scores(spark, tables_dir).mixes
 
 
 # ---- loose preset ---------------------------------------------------------------------
@@ -91,32 +106,29 @@ def _mixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lda_loose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loose preset end to end: six topics, each with its six heaviest terms.
 
-    Writes the vocabulary, count vectors, topic mixes and a one-row report with the
-    corpus log likelihood and log perplexity next to the topic table.
+    The vocabulary, count vectors and topic mixes are written on first use; the job adds
+    a one-row report with the corpus log likelihood and log perplexity, and the topics.
     """
     fit = fitted(spark, tables_dir, LOOSE)
     out_dir = work_dir(spark, "lda_loose_job")
-    mixes = _mixes(spark, tables_dir)
-    mixes.write.mode("overwrite").parquet(f"{out_dir}/topic_mix")
-    ll = fit.log_likelihood()
-    lp = fit.log_perplexity()
+    scores = corpus_scores(spark, tables_dir)
     spark.createDataFrame(
-        [(float(ll), float(lp), fit.tokens)], "log_likelihood double, log_perplexity double, tokens bigint"
+        [(scores.log_likelihood, scores.log_perplexity, scores.tokens)],
+        "log_likelihood double, log_perplexity double, tokens bigint",
     ).write.mode("overwrite").parquet(f"{out_dir}/report")
-    rows = topics.topic_term_rows(topics.describe_topics(fit.model, SHOWN[LOOSE]), fit.vocab)
+    rows = topics.topic_term_rows(topics.describe_topics(fit.topics, SHOWN[LOOSE]), fit.vocab.table)
     return write_table(rows, f"{out_dir}/topics")
 
 
 def lda_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variational lower bound on the corpus log likelihood, and the token count."""
-    fit = fitted(spark, tables_dir, LOOSE)
-    return spark.createDataFrame([(fit.log_likelihood(), fit.tokens)], "log_likelihood double, tokens bigint")
+    scores = corpus_scores(spark, tables_dir)
+    return spark.createDataFrame([(scores.log_likelihood, scores.tokens)], "log_likelihood double, tokens bigint")
 
 
 def lda_log_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper bound on the log perplexity: minus the log likelihood per token."""
-    fit = fitted(spark, tables_dir, LOOSE)
-    return spark.createDataFrame([(fit.log_perplexity(),)], "log_perplexity double")
+    return spark.createDataFrame([(corpus_scores(spark, tables_dir).log_perplexity,)], "log_perplexity double")
 
 
 def lda_doc_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +172,7 @@ def lda_strict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(float(fit.model.trainingLogLikelihood()), float(fit.model.logPrior()))],
         "training_log_likelihood double, log_prior double",
     ).write.mode("overwrite").parquet(f"{out_dir}/report")
-    rows = topics.topic_term_rows(topics.describe_topics(fit.model, SHOWN[STRICT]), fit.vocab)
+    rows = topics.topic_term_rows(topics.describe_topics(fit.topics, SHOWN[STRICT]), fit.vocab.table)
     return write_table(rows, f"{out_dir}/topics")
 
 
@@ -180,7 +192,7 @@ def lda_log_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five term ids and weights per strict topic."""
-    return topics.describe_topics(fitted(spark, tables_dir, STRICT).model, SHOWN[STRICT])
+    return topics.describe_topics(fitted(spark, tables_dir, STRICT).topics, SHOWN[STRICT])
 
 
 # ---- libsvm input -------------------------------------------------------------------------------
@@ -197,9 +209,10 @@ def libsvm_lda_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = parsed.valid
     size = valid.agg(F.max(F.array_max("indices"))).first()[0]
     size = int(size) + 1 if size is not None else 1
-    bow = topics.with_vectors(valid.withColumn("size", F.lit(size)))
-    model = topics.lda_fit(bow, k=6, max_iter=MAX_ITER, seed=SEED, checkpoint_interval=CHECKPOINT_EVERY)
-    described = topics.describe_topics(model, 6)
+    write_vectors(valid.withColumn("size", F.lit(size)), f"{out_dir}/vectors")
+    vectors = read_vectors(spark, f"{out_dir}/vectors")
+    model = topics.lda_fit(vectors, k=6, max_iter=MAX_ITER, seed=SEED, checkpoint_interval=CHECKPOINT_EVERY)
+    described = topics.describe_topics(write_topics(spark, model, f"{out_dir}/model"), 6)
     return described.select(
         "topic",
         F.posexplode(F.arrays_zip(F.col("term_ids").alias("i"), F.col("weights").alias("w"))),

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clustra.functions.tokens import strict_tokens
 from clustra.operators import centroids, graph, vocabulary
-from clustra.operators.topics import topic_mix, with_vectors
+from clustra.operators.inference import TopicTable, score_documents
 from clustra.sources.lines import parse_point_lines
 
 
+# Keys seen are remembered for ever, so their state must not have to fit into memory.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def utc_hour(ts: F.Column) -> F.Column:
     """Start of the UTC hour holding ``ts``, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
@@ -70,7 +74,14 @@ def _start(
 ) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    # The query copies the session's settings when it starts; the session keeps its own.
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE_SETTING)
+    conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
+    try:
+        return w.start()
+    finally:
+        conf.set(STATE_STORE_SETTING, before)
 
 
 # ---- scoring ------------------------------------------------------------------------
@@ -195,24 +206,23 @@ def doc_topics_stream(
     docs: DataFrame,
     tokenize: Callable,
     vocab: DataFrame,
-    vocab_size: int,
-    model_path: str,
+    hot: list[str],
+    topics: TopicTable,
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Topic mixes of arriving documents under a fixed vocabulary and saved LDA model.
+    """Topic mixes of arriving documents under a fixed vocabulary and topic table.
 
-    ``tokenize`` maps the text column to the token array used by the vocabulary.
-    A doc_id seen before is ignored.
+    ``tokenize`` maps the text column to the token array used by the vocabulary, ``hot``
+    lists its very frequent terms. A doc_id seen before is ignored.
     """
-    model = LocalLDAModel.load(model_path)
+    hot_ids = [r["term_id"] for r in vocab.filter(F.col("term").isin(hot)).select("term_id").collect()]
     unique = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         tokens = batch.select("doc_id", tokenize(F.col("text")).alias("tokens"))
-        tf = vocabulary.doc_term_counts(tokens, vocab)
-        bow = with_vectors(vocabulary.count_vectors(tokens, tf, vocab_size))
-        return {"topic_mix": topic_mix(model, bow)}
+        tf = vocabulary.doc_term_counts(tokens, vocab, hot)
+        return {"topic_mix": score_documents(batch, tf, topics, hot_ids).drop("bound")}
 
     return _start(unique, _batch_writer(outputs, out_dir), checkpoint, available_now, "doc_topics")

@@ -6,8 +6,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from clustra.functions.tokens import loose_tokens
 from clustra.operators import graph
-from clustra.operators.merge import latest_per_key, merge_latest
+from clustra.operators.inference import TopicTable
+from clustra.operators.merge import latest_per_key, read_latest, upsert_batches
 from clustra.sources.lines import parse_point_lines
 from clustra.streaming import jobs
 
@@ -75,7 +77,7 @@ def test_score_stream_appends_each_row_once(spark, scratch):
         [(1, 0), (1, 0), (2, 1), (3, None)], "query_id long, cluster int").collect()))
 
 
-def test_merge_keeps_newest_row_in_any_order(spark):
+def test_merge_keeps_newest_row_in_any_order(spark, scratch):
     rows = spark.createDataFrame(
         [
             (1, "2026-09-01 00:00:00", [2.0], "a"),
@@ -85,13 +87,35 @@ def test_merge_keeps_newest_row_in_any_order(spark):
         ],
         "query_id long, asked_at string, features array<double>, client string",
     ).withColumn("asked_at", F.to_timestamp("asked_at")).select("query_id", "asked_at", "features", "client")
-    days = [rows.filter(F.to_date("asked_at") == d) for d in ("2026-09-01", "2026-09-02", "2026-09-03")]
+    rows = rows.withColumn("day", F.dayofmonth("asked_at"))
+    columns = ("day", "query_id", "asked_at", "features")
     results = []
-    for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0, 2]):
-        table = None
-        for i in order:
-            table = merge_latest(table, days[i], "query_id", "asked_at", "features")
+    for n, order in enumerate([[1, 2, 3], [3, 2, 1], [2, 3, 1, 3]]):
+        for day in order:
+            table = upsert_batches(rows.filter(F.col("day") == day), f"{scratch}/{n}", *columns)
         results.append(sorted(map(repr, table.select("query_id", "client").collect())))
+    upsert_batches(rows, f"{scratch}/0", *columns)
+    again = read_latest(spark, f"{scratch}/0", *columns).select("query_id", "client").collect()
+    assert sorted(map(repr, again)) == results[0]
     assert results[0] == results[1] == results[2]
     assert results[0] == sorted(map(repr, spark.createDataFrame([(1, "c"), (2, "d")], "query_id long, client string").collect()))
     assert latest_per_key(rows, "query_id", "asked_at", "features").count() == 2
+
+
+def test_topic_stream_survives_restart(spark, scratch):
+    docs_schema = "doc_id long, text string"
+    # Made-up documents: two of one theme, one of the other, an empty one, and a copy that arrives late.
+    rows = [(1, "apple pear apple"), (2, "bolt nail"), (3, ""), (4, "apple pear apple"), (1, "apple pear apple")]
+    vocab = spark.createDataFrame([(0, "apple"), (1, "pear"), (2, "bolt"), (3, "nail")], "term_id int, term string")
+    counts = [(0, 9.0, 0.5), (1, 5.0, 0.5), (2, 0.5, 6.0), (3, 0.5, 6.0)]
+    terms = spark.createDataFrame(counts, "term_id int, t0 double, t1 double")
+    table = TopicTable(terms, [15.0, 13.0], 4, 1.5, 1.1)
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for parts in ([[0, 1], [2]], [[3, 4]]):
+        _write_parts(spark, rows, docs_schema, f"{src}/{len(parts)}", parts)
+        stream = _stream(spark, src, docs_schema)
+        jobs.run_until_caught_up(jobs.doc_topics_stream(stream, loose_tokens, vocab, ["apple"], table, out, ckpt))
+    got = {r["doc_id"]: r["topic_distribution"] for r in jobs.read_output(spark, out, "topic_mix", jobs.MIX_SCHEMA).collect()}
+    assert jobs.read_output(spark, out, "topic_mix", jobs.MIX_SCHEMA).count() == 4
+    assert got[1] == got[4] and got[3] == [0.0, 0.0]
+    assert got[1][0] > 0.5 > got[2][0] and math.isclose(sum(got[1]), 1.0)

@@ -80,9 +80,12 @@ def test_empty_vocabulary_fails_clearly(spark, docs):
         vocabulary.build_vocabulary(vocabulary.term_counts(toks), drop_top=20)
 
 
-def test_sparse_vector_column(spark):
-    df = spark.createDataFrame([(5, [0, 3], [1.0, 2.0]), (5, [], [])], "size int, indices array<int>, values array<double>")
-    vecs = [r["v"] for r in df.select(vocabulary.to_sparse_vector().alias("v")).collect()]
+def test_stored_vectors(spark, scratch):
+    rows = [(1, 5, [0, 3], [1.0, 2.0]), (2, 5, [], [])]
+    df = spark.createDataFrame(rows, "doc_id int, size int, indices array<int>, values array<double>")
+    vocabulary.write_vectors(df, f"{scratch}/vectors")
+    vecs = [r["features"] for r in vocabulary.read_vectors(spark, f"{scratch}/vectors").orderBy("doc_id").collect()]
+    assert sorted(map(tuple, vocabulary.read_counts(spark, f"{scratch}/vectors").collect())) == rows
     assert vecs[0].size == 5 and list(vecs[0].indices) == [0, 3] and list(vecs[0].values) == [1.0, 2.0]
     assert vecs[1].numNonzeros() == 0
 

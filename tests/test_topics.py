@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clustra.functions.tokens import strict_tokens
 from clustra.operators import topics, vocabulary
+from clustra.operators.inference import digamma, log_gamma, score_documents, topics_bound, write_topics
 
 GROUP_A = ["apple", "banana", "cherry", "grape", "lemon", "mango"]
 GROUP_B = ["anvil", "bolts", "chisel", "drill", "hammer", "wrench"]
@@ -28,41 +31,77 @@ def corpus(spark):
     counts = vocabulary.term_counts(toks)
     vocab = vocabulary.build_vocabulary(counts, drop_top=0)
     tf = vocabulary.doc_term_counts(toks, vocab)
-    bow = topics.with_vectors(vocabulary.count_vectors(toks, tf, vocab.count()))
-    model = topics.lda_fit(bow, k=2, max_iter=30, seed=1024)
-    return model, bow, vocab
+    folder = tempfile.mkdtemp(prefix="topics-")
+    vocabulary.write_vectors(vocabulary.count_vectors(toks, tf, vocab.count()), f"{folder}/vectors")
+    vectors = vocabulary.read_vectors(spark, f"{folder}/vectors")
+    model = topics.lda_fit(vectors, k=2, max_iter=30, seed=1024)
+    return model, vectors, vocab, write_topics(spark, model, f"{folder}/model")
+
+
+def scored(bow, table, hot=()):
+    tf = vocabulary.vector_entries(bow.select("doc_id", vector_parts("features")).select("doc_id", "v.*"))
+    return score_documents(bow, tf, table, list(hot))
+
+
+def vector_parts(column):
+    """An ML vector column as a struct of its indices and values."""
+    dense = F.transform(vector_to_array(column), lambda x, i: F.struct(i.alias("i"), x.alias("x")))
+    used = F.filter(dense, lambda e: e["x"] != 0)
+    return F.struct(used["i"].alias("indices"), used["x"].alias("values")).alias("v")
 
 
 def test_topics_describe_and_sum_to_one(corpus):
-    model, _, vocab = corpus
-    described = topics.describe_topics(model, 5).collect()
+    model, _, vocab, table = corpus
+    described = sorted(topics.describe_topics(table, 5).collect())
+    theirs = model.describeTopics(5).collect()
+    assert [r["term_ids"] for r in described] == [r["termIndices"] for r in theirs]
+    assert np.allclose([r["weights"] for r in described], [r["termWeights"] for r in theirs])
     assert len(described) == 2
     for row in described:
         assert row["weights"] == sorted(row["weights"], reverse=True)
         assert all(0 < w < 1 for w in row["weights"])
-    matrix = model.topicsMatrix().toArray()
-    assert np.allclose(matrix.sum(axis=0) / matrix.sum(axis=0), 1.0)
+    assert np.allclose(table.weights().agg(F.sum("t0"), F.sum("t1")).first(), 1.0)
     words = {r["term_id"]: r["term"] for r in vocab.collect()}
     tops = [{words[i] for i in row["term_ids"]} for row in described]
     assert any(t <= set(GROUP_A) for t in tops) and any(t <= set(GROUP_B) for t in tops)
 
 
 def test_topic_mix_and_scores(corpus):
-    model, bow, _ = corpus
-    mixes = {r["doc_id"]: r["topic_distribution"] for r in topics.topic_mix(model, bow).collect()}
+    model, bow, _, table = corpus
+    scores = scored(bow, table).cache()
+    mixes = {r["doc_id"]: r["topic_distribution"] for r in scores.collect()}
     assert mixes[60] == [0.0, 0.0]
     for doc, mix in mixes.items():
         if doc != 60:
             assert math.isclose(sum(mix), 1.0, rel_tol=1e-6)
     assert np.argmax(mixes[0]) != np.argmax(mixes[1])
-    ll = model.logLikelihood(bow)
-    tokens = bow.agg(F.sum(F.aggregate("values", F.lit(0.0), lambda a, v: a + v))).first()[0]
-    assert math.isclose(model.logPerplexity(bow), -ll / tokens, rel_tol=1e-9)
+    theirs = {r["doc_id"]: r["topicDistribution"] for r in model.transform(bow).collect()}
+    assert all(np.allclose(mixes[doc], theirs[doc], atol=1e-3) for doc in mixes)
+    ll = scores.agg(F.sum("bound")).first()[0] + topics_bound(table)
+    assert math.isclose(ll, model.logLikelihood(bow), rel_tol=1e-5)
     assert math.isfinite(model.trainingLogLikelihood()) and math.isfinite(model.logPrior())
-    dominant = topics.dominant_topic(topics.topic_mix(model, bow)).collect()
+    dominant = topics.dominant_topic(scores).collect()
     assert len(dominant) == 60 and all(r["share"] >= 0.5 for r in dominant)
 
 
+def test_scores_do_not_depend_on_grouping(spark, corpus):
+    _, bow, _, table = corpus
+    many = bow.crossJoin(spark.range(12).withColumnRenamed("id", "copy")).select(
+        (F.col("doc_id") * 12 + F.col("copy")).alias("doc_id"), "features"
+    )
+    alone = {r["doc_id"]: r for r in scored(bow, table).collect()}
+    for r in scored(many.coalesce(1), table, hot=[0, 3]).collect():
+        assert np.allclose(r["topic_distribution"], alone[r["doc_id"] // 12]["topic_distribution"], atol=1e-7)
+        assert math.isclose(r["bound"], alone[r["doc_id"] // 12]["bound"], rel_tol=1e-7, abs_tol=1e-7)
+
+
+def test_gamma_functions():
+    x = np.array([1e-3, 0.1, 1.0, 2.5, 40.0, 1e6])
+    assert np.allclose(log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-10, atol=1e-10)
+    assert np.isclose(digamma(np.array(1.0)), -0.5772156649015329)
+    assert np.allclose(digamma(x + 1), digamma(x) + 1 / x)
+
+
 def test_naming_and_rows(spark):
     vocab = spark.createDataFrame([(0, "alpha", 5), (1, "beta", 3), (2, "gamma", 1)], "term_id int, term string, n long")
     tops = spark.createDataFrame([(0, [2, 0], [0.6, 0.4]), (1, [1], [1.0])], "topic int, term_ids array<int>, weights array<double>")
