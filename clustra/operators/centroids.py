@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +189,47 @@ def cost_by_k(
     return spark.createDataFrame(rows, "k int, cost double, clusters int, smallest bigint")
 
 
+def labeling_quality(labeled: DataFrame, label: str, features: str = "features") -> tuple[int, int, float | None]:
+    """Clusters, points in the largest, and mean silhouette (squared Euclidean) of a labeling.
+
+    The silhouette is None where all points have the same label.
+    """
+    sizes = labeled.groupBy(label).count()
+    clusters, largest = sizes.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
+    if clusters < 2:
+        return clusters, largest, None
+    vectors = labeled.select(array_to_vector(F.col(features)).alias(VECTOR_COL), label)
+    return clusters, largest, ClusteringEvaluator(featuresCol=VECTOR_COL, predictionCol=label).evaluate(vectors)
+
+
+@dataclass
+class RunningCenter:
+    """A center with the points it stands for, and those of the latest update alone."""
+
+    center: list[float]
+    total: int
+    n_points: int
+    cost: float
+
+
+def update_centers(current: list[RunningCenter], points: DataFrame, features: str = "features") -> list[RunningCenter]:
+    """Move every center to the mean of its old points and those of ``points`` nearest to it.
+
+    ``n_points`` and ``cost`` count the new points alone, by their distance to the old centers.
+    """
+    centers = [c.center for c in current]
+    cluster, d2 = nearest_center(F.col(features), centers)
+    sums = [F.sum(F.col(features)[i]) for i in range(len(centers[0]))]
+    found = points.groupBy(cluster.alias("cluster")).agg(F.count("*").alias("n"), F.sum(d2).alias("cost"), F.array(*sums).alias("sums"))
+    updated = [RunningCenter(c.center, c.total, 0, 0.0) for c in current]
+    for row in found.collect():
+        old = current[row["cluster"]]
+        total = old.total + row["n"]
+        center = [(old.total * x + s) / total for x, s in zip(old.center, row["sums"])]
+        updated[row["cluster"]] = RunningCenter(center, total, row["n"], row["cost"])
+    return updated
+
+
 def save_model(model: CenterModel, path: str) -> str:
     """Store a fitted k-means model so a later job can score with it."""
     model.model.write().overwrite().save(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustra.operators.skew import hot_keys, split_join
 from clustra.session import work_dir, write_table
 
 
@@ -61,3 +62,38 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             break
         before = after
     return pairs.select(F.col("high").alias("vertex"), F.col("low").alias("root"))
+
+
+def _in_parts(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between parts: both ends replaced by their roots, the strongest link of each pair kept."""
+    for end in ("a", "b"):
+        named = roots.select(F.col("vertex").alias(end), "root")
+        joined = split_join(links, named, end, hot_keys(links, end), how="left")
+        links = joined.withColumn(end, F.coalesce("root", end)).drop("root")
+    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return links.filter(F.col("a") != F.col("b")).groupBy(*pair).agg(F.max("strength").alias("strength"))
+
+
+def parts_by_strength(links: DataFrame, thresholds: list[float]) -> DataFrame:
+    """How a graph of (a, b, strength) pairs falls apart when weak links are cut.
+
+    One row per threshold, with only the links above it kept: (threshold, pairs, parts,
+    largest, singles). Works from the highest threshold down: parts that are joined stay
+    joined, so each step has only the links between the parts of the step before.
+    """
+    spark = links.sparkSession
+    base = work_dir(spark, "parts_by_strength")
+    links = write_table(links.select("a", "b", "strength"), f"{base}/links")
+    kept = links.agg(*[F.count_if(F.col("strength") > t).alias(str(t)) for t in thresholds]).first()
+    vertices = links.select(F.explode(F.array("a", "b")).alias("part")).distinct()
+    parts = write_table(vertices.withColumn("size", F.lit(1).cast("bigint")), f"{base}/parts")
+    rows = []
+    for t in sorted(thresholds, reverse=True):
+        roots = connected_components(links.filter(F.col("strength") > t), "a", "b")
+        joined = parts.join(roots, F.col("part") == F.col("vertex"), "left")
+        parts = joined.groupBy(F.coalesce("root", "part").alias("part")).agg(F.sum("size").alias("size"))
+        parts = write_table(parts, f"{base}/parts_above_{t}")
+        links = write_table(_in_parts(links.filter(F.col("strength") <= t), roots), f"{base}/links_up_to_{t}")
+        found = parts.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0)), F.count_if(F.col("size") == 1)).first()
+        rows.append((t, kept[str(t)], *found))
+    return spark.createDataFrame(rows, "threshold double, pairs bigint, parts bigint, largest bigint, singles bigint")

@@ -12,15 +12,17 @@ be an endpoint of a large share of all edges — so:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.ml.clustering import PowerIterationClustering
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clustra.operators.skew import hot_keys, split_join
-from clustra.session import cut_lineage, work_dir, write_table
+from clustra.session import work_dir, write_table
 
 DEGREE_FLOOR = 1e-4
 ISSUES = [
@@ -41,6 +43,20 @@ class ValidatedEdges:
     rejected: DataFrame
 
 
+class NegativeWeightError(ValueError):
+    """Raised in strict mode for an edge with a weight below 0."""
+
+    def __init__(self, src: int, dst: int, weight: float) -> None:
+        super().__init__(f"the edge from {src} to {dst} has the negative weight {weight}")
+        self.src, self.dst, self.weight = src, dst, weight
+
+
+def require_no_negative_weight(edges: DataFrame) -> None:
+    """Raise ``NegativeWeightError`` for one of the edges with a weight below 0, if there is any."""
+    for row in edges.filter(F.col("weight") < 0).select("src", "dst", "weight").take(1):
+        raise NegativeWeightError(*row)
+
+
 def usable_weight(weight: Column) -> Column:
     """True for a weight that counts toward a degree: above 0 and not NaN."""
     return (weight > 0) & ~F.isnan(weight)
@@ -171,47 +187,82 @@ def vertex_strength(aff: DataFrame) -> DataFrame:
     )
 
 
-def power_iteration(aff: DataFrame, steps: int = 20, floor: float = DEGREE_FLOOR) -> DataFrame:
-    """(vertex, value) after ``steps`` steps of degree-started power iteration.
+def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFrame]:
+    """The vectors of degree-started power iteration, from the start vector on, without end.
 
     W(u, v) = A(u, v) / max(d(u), floor); v0 = d / sum(d); each step multiplies by W
-    and rescales to a unit 1-norm. Runs exactly ``steps`` steps, without early stop.
-
-    Every entry of W and v0 is non-negative, so rescaling after each step and rescaling
-    once after the last step give the same vector; the scale is applied at the end,
-    which saves a global sum per step. Rows of W sum to at most 1, so the unscaled
-    values cannot overflow.
+    and rescales to a unit 1-norm. Every vector is a table (v, x, before) of the vertex,
+    its value and its value one step earlier.
 
     W is written once, split by column into hot vertices (a bounded list) and the rest.
     Each step joins the hot columns against a broadcast of their few vector entries and
-    the others by shuffle, then sums per row. Each step's vector is checkpointed to the
+    the others by shuffle, then sums per row. Each step's vector is written to the
     shared checkpoint folder, so plans stay one step deep and a lost executor costs at
     most one step.
     """
     spark = aff.sparkSession
     base = work_dir(spark, "power_iteration")
     sym = symmetric(aff)
-    degree = sym.groupBy("u").agg(F.sum("w").alias("d"))
+    degree = write_table(sym.groupBy("u").agg(F.sum("w").alias("d")), f"{base}/degree")
     hot = hot_keys(sym, "v")  # the pair list is symmetric: hot rows and hot columns agree
     matrix = split_join(sym, degree, "u", hot).select(
         "u", "v", (F.col("w") / F.greatest(F.col("d"), F.lit(floor))).alias("w"),
         F.col("v").isin(hot).alias("hot"),
     )
     matrix = write_table(matrix, f"{base}/matrix").persist(StorageLevel.MEMORY_AND_DISK)
-    hot_part = matrix.filter("hot").drop("hot")
-    cold_part = matrix.filter(~F.col("hot")).drop("hot")
-    vector = cut_lineage(degree.select(F.col("u").alias("v"), F.col("d").alias("x")))
-    for _ in range(steps):
-        is_hot = F.col("v").isin(hot)
-        contributions = hot_part.join(F.broadcast(vector.filter(is_hot)), "v").unionByName(
-            cold_part.join(vector.filter(~is_hot), "v")
-        )
-        product = contributions.groupBy(F.col("u").alias("v")).agg(F.sum(F.col("w") * F.col("x")).alias("x"))
-        vector = cut_lineage(product)
-    norm = vector.agg(F.sum(F.abs("x"))).first()[0] or 0.0
-    matrix.unpersist()
-    scale = F.col("x") / F.lit(norm) if norm else F.col("x")
-    return vector.select(F.col("v").alias("vertex"), scale.alias("value"))
+    is_hot = F.col("v").isin(hot)
+    total = degree.agg(F.sum("d")).first()[0] or 1.0
+    vector = degree.select(F.col("u").alias("v"), (F.col("d") / total).alias("x"), F.lit(0.0).alias("before"))
+    try:
+        for step in count(1):
+            yield vector
+            current = vector.select("v", "x")
+            parts = matrix.filter("hot").join(F.broadcast(current.filter(is_hot)), "v").unionByName(
+                matrix.filter("not hot").join(current.filter(~is_hot), "v")
+            )
+            terms = parts.select(F.col("u").alias("v"), (F.col("w") * F.col("x")).alias("x"), F.lit(0.0).alias("before"))
+            terms = terms.unionByName(current.select("v", F.lit(0.0).alias("x"), F.col("x").alias("before")))
+            norm = Observation()
+            product = terms.groupBy("v").agg(F.sum("x").alias("x"), F.sum("before").alias("before"))
+            written = write_table(product.observe(norm, F.sum("x").alias("norm")), f"{base}/step={step}")
+            vector = written.withColumn("x", F.col("x") / F.lit(norm.get["norm"] or 1.0))
+    finally:
+        matrix.unpersist()
+
+
+def power_iteration(aff: DataFrame, steps: int = 20, floor: float = DEGREE_FLOOR) -> DataFrame:
+    """(vertex, value) after exactly ``steps`` steps of power iteration, without early stop."""
+    vector = next(islice(power_steps(aff, floor), steps, None))
+    return vector.select(F.col("v").alias("vertex"), F.col("x").alias("value"))
+
+
+def settled_power_iteration(
+    aff: DataFrame, tolerance: float = 1e-5, max_steps: int = 1000, fixed_steps: int = 20
+) -> DataFrame:
+    """Power iteration run until its values settle, beside the values after a fixed number of steps.
+
+    Ends after the first step that changes the values by less than ``tolerance`` in sum, or
+    after ``max_steps``. Returns (vertex, value, value_fixed, steps, change, converged).
+    Without a positive affinity there is nothing to iterate: all numbers are 0.
+    """
+    if aff.filter("affinity > 0").isEmpty():
+        vertices = vertex_strength(aff).select("vertex", F.lit(0.0).alias("value"), F.lit(0.0).alias("value_fixed"))
+        return vertices.select("*", F.lit(0).alias("steps"), F.lit(0.0).alias("change"), F.lit(True).alias("converged"))
+    settled = fixed = None
+    for step, vector in enumerate(power_steps(aff)):
+        if step == fixed_steps:
+            fixed = vector
+        if settled is None and step > 0:
+            change = vector.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
+            if change < tolerance or step == max_steps:
+                settled, steps, last_change = vector, step, change
+        if settled is not None and fixed is not None:
+            break
+    both = settled.select("v", "x").join(fixed.select("v", F.col("x").alias("value_fixed")), "v")
+    return both.select(
+        F.col("v").alias("vertex"), F.col("x").alias("value"), "value_fixed", F.lit(steps).alias("steps"),
+        F.lit(last_change).alias("change"), F.lit(last_change < tolerance).alias("converged"),
+    )
 
 
 def pic_assign(aff: DataFrame, k: int = 5, max_iter: int = 20, init_mode: str = "degree") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clustra.operators import graph
 from clustra.operators.centroids import cluster_values
+from clustra.operators.components import parts_by_strength
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
 from clustra.sources.lines import Parsed, parse_edge_lines, write_parsed
@@ -66,14 +67,27 @@ def normalized_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable rows, then write every edge with its normalized weight."""
-    out_dir = work_dir(spark, "graph_normalize_job")
     checked = _checked(spark, tables_dir)
     normalized = graph.normalize_edges(checked.kept)
     return write_table(
-        normalized.select("src", "dst", "weight", "recorded_at", "norm_weight"), f"{out_dir}/normalized"
+        normalized.select("src", "dst", "weight", "recorded_at", "norm_weight"), work_dir(spark, "normalized_edges")
     )
 
 
+def graph_normalize_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalize unless a weight is negative: then nothing is written, and one such edge is named.
+
+    One row: whether the job stopped, the edge that stopped it, and the edges written.
+    """
+    schema = "stopped boolean, src bigint, dst bigint, weight double, written bigint"
+    try:
+        graph.require_no_negative_weight(_similarities(spark, tables_dir))
+    except graph.NegativeWeightError as found:
+        return spark.createDataFrame([(True, found.src, found.dst, found.weight, 0)], schema)
+    written = graph_normalize_job(spark, tables_dir).count()
+    return spark.createDataFrame([(False, None, None, None, written)], schema)
+
+
 def pic_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undirected affinity of every vertex pair, as power iteration sees it."""
     return _affinity(spark, tables_dir)
@@ -84,6 +98,22 @@ def pic_power_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.power_iteration(_affinity(spark, tables_dir), steps=20)
 
 
+def pic_power_vector_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-vertex value once power iteration has settled, beside the value after 20 steps."""
+    settled = graph.settled_power_iteration(_affinity(spark, tables_dir), fixed_steps=20)
+    return settled.withColumnRenamed("value_fixed", "value_20")
+
+
+def graph_parts_by_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Into how many unconnected parts the typed graph falls when weaker affinities are cut.
+
+    Shows whether groups can be told apart by strength alone before power iteration is run.
+    """
+    links = _affinity(spark, tables_dir).select("a", "b", F.round("affinity", 6).alias("strength"))
+    found = parts_by_strength(links, [i / 10 for i in range(10)])
+    return found.withColumn("threshold", F.col("threshold").cast("decimal(2,1)"))
+
+
 def pic_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five groups of the typed graph's vertices by power iteration."""
     return _assignments(spark, tables_dir)

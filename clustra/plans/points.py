@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustra.functions.vectors import has_length_finite
 from clustra.operators import centroids, mixture
 from clustra.operators.merge import latest_per_key
 from clustra.plans.shared import memoized
@@ -168,6 +169,35 @@ def kmeans_model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centroids.score_points(latest, loaded.centers).select("query_id", "cluster", "distance")
 
 
+def kmeans_daily_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the 2-means centers current with each day's query points, without a refit.
+
+    The centers move once per UTC day. One row per period (``start``, then every day with
+    usable points) and cluster shows the new points and how far they lay from the centers
+    before that day: a rising cost calls for a refit.
+    """
+    out_dir = work_dir(spark, "kmeans_daily_update_job")
+    centers = _kmeans(spark, tables_dir).centers
+    fitted = centroids.cluster_stats(centroids.assign_nearest(_points(spark, tables_dir), centers))
+    stats = {r["cluster"]: r for r in fitted.collect()}
+    current = []
+    for i, center in enumerate(centers):
+        n, cost = (stats[i]["n_points"], stats[i]["cost"]) if i in stats else (0, 0.0)
+        current.append(centroids.RunningCenter(center, n, n, cost))
+    periods = [("start", current)]
+    queries = _scorable_queries(spark, tables_dir).distinct()
+    usable = queries.filter(has_length_finite(F.col("features"), len(centers[0])) & F.col("asked_at").isNotNull())
+    # Stored by day, so that each day's update reads its own folder only.
+    usable.withColumn("day", utc_day(F.col("asked_at"))).write.partitionBy("day").parquet(f"{out_dir}/points")
+    by_day = spark.read.schema(usable.select("features").schema.add("day", "date")).parquet(f"{out_dir}/points")
+    for (day,) in by_day.select("day").distinct().orderBy("day").collect():
+        current = centroids.update_centers(current, by_day.filter(F.col("day") == F.lit(day)))
+        periods.append((day.isoformat(), current))
+    rows = [(p, i, c.n_points, c.cost, c.center, c.total) for p, cs in periods for i, c in enumerate(cs)]
+    schema = "period string, cluster int, n_points bigint, cost double, center array<double>, total bigint"
+    return write_table(spark.createDataFrame(rows, schema), f"{out_dir}/centers")
+
+
 # ---- bisecting k-means --------------------------------------------------------------
 
 
@@ -309,3 +339,15 @@ def gmm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             "probe_probability",
         )
     )
+
+
+def compare_methods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every point by all three methods, write the labels, and compare them by silhouette."""
+    labeled = centroids.assign_nearest(_points(spark, tables_dir), _kmeans(spark, tables_dir).centers)
+    labeled = labeled.withColumnRenamed("cluster", "kmeans").drop("distance")
+    labeled = centroids.assign_by_tree(labeled, _bisecting(spark, tables_dir))
+    labeled = labeled.withColumnRenamed("cluster", "bisecting").drop("distance")
+    labeled = mixture.soft_assign(labeled, _mixture(spark, tables_dir)).withColumnRenamed("cluster", "gmm")
+    labels = write_table(labeled.drop("probability"), work_dir(spark, "compare_methods_job"))
+    rows = [(method, *centroids.labeling_quality(labels, method)) for method in ("kmeans", "bisecting", "gmm")]
+    return spark.createDataFrame(rows, "method string, clusters int, largest bigint, silhouette double")
