@@ -49,24 +49,19 @@ class EmTopicModel:
     terms: DataFrame
     resumed_from: int | None = None
 
-    def topic_term_weights(self) -> DataFrame:
-        """(term_id, topic, weight): the MAP topic-term probabilities."""
-        totals = self.terms.agg(*[F.sum(f"t{j}").alias(f"t{j}") for j in range(self.k)]).first()
-        denom = [float(totals[f"t{j}"]) + self.vocab_size * (self.eta - 1.0) for j in range(self.k)]
+    def weights(self) -> DataFrame:
+        """(term_id, t0 ..): the MAP probability of every term in each topic."""
+        totals = self.terms.agg(*[F.sum(f"t{j}") for j in range(self.k)]).first()
+        prior = self.eta - 1.0
         return self.terms.select(
             "term_id",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(j).alias("topic"),
-                            ((F.col(f"t{j}") + F.lit(self.eta - 1.0)) / F.lit(denom[j])).alias("weight"),
-                        )
-                        for j in range(self.k)
-                    ]
-                )
-            ).alias("x"),
-        ).select("term_id", "x.topic", "x.weight")
+            *[((F.col(f"t{j}") + prior) / (n + self.vocab_size * prior)).alias(f"t{j}") for j, n in enumerate(totals)],
+        )
+
+    def topic_term_weights(self) -> DataFrame:
+        """(term_id, topic, weight): the MAP topic-term probabilities."""
+        topics = F.posexplode(F.array(*_topic_cols(self.k))).alias("topic", "weight")
+        return self.weights().select("term_id", topics)
 
     def top_terms(self, n: int) -> DataFrame:
         """(topic, term_ids, weights): the ``n`` heaviest terms per topic (ties: lower id)."""

@@ -13,6 +13,7 @@ be an endpoint of a large share of all edges — so:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import count, islice
 
@@ -224,7 +225,9 @@ def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFra
             terms = terms.unionByName(current.select("v", F.lit(0.0).alias("x"), F.col("x").alias("before")))
             norm = Observation()
             product = terms.groupBy("v").agg(F.sum("x").alias("x"), F.sum("before").alias("before"))
-            written = write_table(product.observe(norm, F.sum("x").alias("norm")), f"{base}/step={step}")
+            path = f"{base}/step={step}"
+            product.observe(norm, F.sum("x").alias("norm")).write.parquet(path)
+            written = spark.read.schema(product.schema).parquet(path)
             vector = written.withColumn("x", F.col("x") / F.lit(norm.get["norm"] or 1.0))
     finally:
         matrix.unpersist()
@@ -232,7 +235,8 @@ def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFra
 
 def power_iteration(aff: DataFrame, steps: int = 20, floor: float = DEGREE_FLOOR) -> DataFrame:
     """(vertex, value) after exactly ``steps`` steps of power iteration, without early stop."""
-    vector = next(islice(power_steps(aff, floor), steps, None))
+    with closing(power_steps(aff, floor)) as vectors:
+        vector = next(islice(vectors, steps, None))
     return vector.select(F.col("v").alias("vertex"), F.col("x").alias("value"))
 
 
@@ -249,15 +253,16 @@ def settled_power_iteration(
         vertices = vertex_strength(aff).select("vertex", F.lit(0.0).alias("value"), F.lit(0.0).alias("value_fixed"))
         return vertices.select("*", F.lit(0).alias("steps"), F.lit(0.0).alias("change"), F.lit(True).alias("converged"))
     settled = fixed = None
-    for step, vector in enumerate(power_steps(aff)):
-        if step == fixed_steps:
-            fixed = vector
-        if settled is None and step > 0:
-            change = vector.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
-            if change < tolerance or step == max_steps:
-                settled, steps, last_change = vector, step, change
-        if settled is not None and fixed is not None:
-            break
+    with closing(power_steps(aff)) as vectors:
+        for step, vector in enumerate(vectors):
+            if step == fixed_steps:
+                fixed = vector
+            if settled is None and step > 0:
+                change = vector.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
+                if change < tolerance or step == max_steps:
+                    settled, steps, last_change = vector, step, change
+            if settled is not None and fixed is not None:
+                break
     both = settled.select("v", "x").join(fixed.select("v", F.col("x").alias("value_fixed")), "v")
     return both.select(
         F.col("v").alias("vertex"), F.col("x").alias("value"), "value_fixed", F.lit(steps).alias("steps"),

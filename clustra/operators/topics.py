@@ -71,6 +71,19 @@ def describe_topics(topics: TopicTable, max_terms: int) -> DataFrame:
     )
 
 
+def nearest_topics(weights: DataFrame, others: DataFrame, k: int) -> list[tuple[int, float]]:
+    """For each topic of ``weights``, the topic of ``others`` that overlaps it most, and the overlap.
+
+    Both are (term_id, t0 ..) tables over one vocabulary. The overlap of two topics is the
+    sum over all terms of the smaller of the term's two weights; ties go to the lower topic.
+    """
+    renamed = others.select("term_id", *[F.col(f"t{j}").alias(f"o{j}") for j in range(k)])
+    sums = [F.sum(F.least(f"t{i}", f"o{j}")) for i in range(k) for j in range(k)]
+    overlaps = weights.join(renamed, "term_id").agg(*sums).first()
+    rows = [overlaps[i * k : (i + 1) * k] for i in range(k)]
+    return [(row.index(max(row)), max(row)) for row in rows]
+
+
 def topic_term_rows(topics: DataFrame, vocab: DataFrame) -> DataFrame:
     """(topic, rank, term_id, term, weight): one row per listed term, rank 1-based."""
     rows = topics.select(

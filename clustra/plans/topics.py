@@ -19,16 +19,17 @@ A model is fitted once per application and input folder and shared by all report
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml.clustering import DistributedLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustra.functions.tokens import LOOSE, STRICT
+from clustra.functions.tokens import LOOSE, STRICT, loose_tokens
 from clustra.operators import em_topics, topics
 from clustra.operators.inference import TopicTable, score_documents, topics_bound, write_topics
 from clustra.operators.vocabulary import (
-    doc_term_counts, read_counts, read_vectors, vector_entries, write_vectors,
+    count_vectors, doc_term_counts, read_counts, read_vectors, term_counts, vector_entries, write_vectors,
 )
 from clustra.plans import text
 from clustra.plans.shared import memoized
@@ -40,6 +41,9 @@ SHOWN = {LOOSE: 6, STRICT: 5}
 SEED = 1024
 MAX_ITER = 50
 CHECKPOINT_EVERY = 5
+# A Monday: documents loaded before it train the model that the later weeks are held against.
+NEW_DOCS_FROM = datetime(2026, 11, 2, tzinfo=timezone.utc)
+EARLIER = "earlier"
 
 
 @dataclass
@@ -157,6 +161,78 @@ def topic_top_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.top_documents(_mixes(spark, tables_dir), TOPICS[LOOSE], 10)
 
 
+def lda_loose_resumed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of the loose preset by the resumable fit, each with its counterpart in the ordinary fit.
+
+    Writes both fits' weights of all terms. A large overlap means that the two fits agree,
+    so that the resumable one can stand in for the other.
+    """
+    fit = fitted(spark, tables_dir, LOOSE)
+    out_dir = work_dir(spark, "lda_loose_resumed_topics")
+    counts = vector_entries(read_counts(spark, text.stored_vectors(spark, tables_dir, LOOSE)))
+    k = TOPICS[LOOSE]
+    resumable = em_topics.fit(
+        counts.withColumnRenamed("tf", "n"), fit.vocab.size, f"{out_dir}/state", k=k, max_iter=MAX_ITER, seed=SEED,
+        checkpoint_interval=CHECKPOINT_EVERY,
+    )
+    weights = write_table(resumable.weights(), f"{out_dir}/resumable_weights")
+    ordinary = write_table(fit.topics.weights(), f"{out_dir}/ordinary_weights")
+    nearest = [(i, *found) for i, found in enumerate(topics.nearest_topics(weights, ordinary, k))]
+    counterparts = spark.createDataFrame(nearest, "topic int, nearest_topic int, overlap double")
+    rows = topics.topic_term_rows(resumable.top_terms(SHOWN[LOOSE]), fit.vocab.table)
+    return rows.join(F.broadcast(counterparts), "topic")
+
+
+def lda_new_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model of the earlier documents fits those loaded later, week by week.
+
+    Vocabulary and loose model come from documents loaded before ``NEW_DOCS_FROM``. One row
+    for these and one per later UTC week; a growing share of unseen tokens calls for a refit.
+    The perplexity bound holds a part for the topics themselves, which weighs more the fewer
+    tokens a period has: compare it between periods of similar size. Writes the topic mix of
+    every document with its period and its own part of the bound.
+    """
+    out_dir = work_dir(spark, "lda_new_docs_job")
+    week = F.floor((F.unix_seconds("loaded_at") - int(NEW_DOCS_FROM.timestamp())) / (7 * 86400)).cast("int")
+    monday = F.date_add(F.lit(NEW_DOCS_FROM.date()), week * 7).cast("string")
+    docs = text.documents(spark, tables_dir, ["doc_id", "text", "loaded_at"])
+    tokens = write_table(
+        docs.select(
+            "doc_id", F.when(week < 0, EARLIER).otherwise(monday).alias("period"), loose_tokens("text").alias("tokens")
+        ),
+        f"{out_dir}/tokens",
+    )
+    earlier = tokens.filter(F.col("period") == EARLIER)
+    seen = write_table(term_counts(earlier), f"{out_dir}/earlier_terms")
+    vocab = text.write_vocabulary(
+        write_table(text.without_stop_terms(spark, tables_dir, LOOSE, seen), f"{out_dir}/term_counts"),
+        text.DROP_TOP[LOOSE],
+    )
+    # Terms seen earlier but dropped from the vocabulary keep a null id.
+    ids = seen.select("term").join(vocab.table.select("term", "term_id"), "term", "left")
+    tf = write_table(doc_term_counts(tokens, ids, vocab.hot), f"{out_dir}/doc_terms")
+    known = tf.filter(F.col("term_id").isNotNull())
+
+    write_vectors(count_vectors(earlier, known.join(earlier.select("doc_id"), "doc_id", "left_semi"), vocab.size), f"{out_dir}/vectors")
+    fit = fit_topics(spark, read_vectors(spark, f"{out_dir}/vectors"), vocab, LOOSE)
+    scored = score_documents(tokens, known, fit.topics, vocab.hot_ids())
+    per_doc = tf.groupBy("doc_id").agg(
+        F.sum("tf").alias("seen"), F.sum(F.when(F.col("term_id").isNotNull(), F.col("tf"))).alias("known")
+    )
+    sizes = tokens.select("doc_id", "period", F.size("tokens").alias("tokens")).join(per_doc, "doc_id", "left")
+    mixes = write_table(sizes.join(scored, "doc_id"), f"{out_dir}/topic_mix")
+
+    n_known = F.coalesce(F.sum("known"), F.lit(0.0))
+    bound = F.sum("bound") + topics_bound(fit.topics)
+    return mixes.groupBy("period").agg(
+        F.count("*").alias("documents"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        n_known.cast("bigint").alias("known"),
+        (F.sum("tokens") - F.coalesce(F.sum("seen"), F.lit(0.0))).cast("bigint").alias("unseen"),
+        F.when(n_known > 0, -bound / n_known).alias("log_perplexity"),
+    )
+
+
 # ---- strict preset --------------------------------------------------------------------------
 
 
