@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clustra.operators import centroids, topics
-from clustra.plans import points, text
+from clustra.plans import points, streams, text
 from clustra.plans import topics as topic_plans
 
 
@@ -90,3 +90,11 @@ def test_nearest_topics(spark):
     other = spark.createDataFrame([(0, 0.3, 1.0), (1, 0.7, 0.0)], schema)
     (first, a), (second, b) = topics.nearest_topics(mine, other, 2)
     assert (first, second) == (1, 0) and math.isclose(a, 0.9) and math.isclose(b, 0.9)
+
+
+def test_saved_model_scores_the_latest_queries(spark, tiny):
+    reused = {r["query_id"]: r["cluster"] for r in points.kmeans_model_reuse(spark, tiny).collect()}
+    merged = {r["query_id"]: r["cluster"] for r in streams.upsert_query_assignments(spark, tiny).collect()}
+    assert reused == merged and len(merged) == spark.read.parquet(f"{tiny}/query_points.parquet").select("query_id").distinct().count()
+    centers = [r["center"] for r in points.kmeans_centers(spark, tiny).orderBy("cluster").collect()]
+    assert len(centers) == 2 and all(len(c) == 4 for c in centers)
