@@ -1,25 +1,30 @@
-"""Removal of lines that recur across documents, by templates as for log lines.
+"""Removal of lines and sentences that recur across documents, by templates as for log lines.
 
-Lines are sorted into a tree of fixed depth: by number of tokens, then by their leading
-tokens, then by the rest of the line. Variable fields are generalised: every number
-counts as the same one, and a longer line may also differ in one of four parts. Lines
+Lines are cut at sentence ends, so that a passage is found wherever it stands in a longer
+line. The pieces are sorted into a tree of fixed depth: by number of tokens, then by
+their leading tokens, then by the rest. Variable fields are generalised: every number
+counts as the same one, and a longer piece may also differ in one of four parts. Pieces
 that share a leaf are instances of one template. A template found in several documents
 is kept in the first of them and dropped from the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustra.session import work_dir, write_table
 
 LEADING = 3
 PARTS = 4
+# Between two pieces: before a line feed, and after a sentence's end (not after "3." or "e.g.").
+CUT = r"""(?=\n)|(?<=[ 。！？])(?:(?<=[。！？])|(?<=[^\s.]{2}[.!?…]["'”’)]? ))"""
+# Stands for a dropped piece while a text is put together again; never a character, by Unicode's rules.
+GONE = "\uffff"
 
 
 def _with_leaves(lines: DataFrame, least_to_generalise: int) -> DataFrame:
-    """Add ``leaf``, one row for each of the tree's leaves that a line's ``tokens`` belong to."""
+    """Add ``leaf``, one row for each of the tree's leaves that a piece's ``tokens`` belong to."""
     n = F.size("tokens")
     size = F.ceil((n - LEADING) / PARTS).cast("int")
     parts = [f"part{i}" for i in range(PARTS)]
@@ -32,6 +37,23 @@ def _with_leaves(lines: DataFrame, least_to_generalise: int) -> DataFrame:
     return hashed.withColumn("leaf", F.explode(leaves)).drop("head", *parts)
 
 
+def _pieces(text: Column) -> Column:
+    """The text in pieces that make it up again; the first piece of every line begins with a line feed."""
+    return F.split(F.concat(F.lit("\n"), text), CUT)
+
+
+def _without(text: Column, dropped: Column) -> Column:
+    """The text without the pieces at the positions ``dropped``, behind a line feed; ``GONE`` marks each gap in a line."""
+    at = F.sort_array(dropped)
+    # One flag for each piece up to the last dropped one, so that no piece has to search the positions.
+    gaps = F.transform(at, lambda p, i: p - F.when(i == 0, -1).otherwise(F.get(at, i - 1)) - 1)
+    flags = F.flatten(F.transform(gaps, lambda n: F.concat(F.array_repeat(F.lit(False), n), F.array(F.lit(True)))))
+    mark = lambda piece: F.when(piece.startswith("\n"), "\n" + GONE).otherwise(GONE)
+    marked = F.array_join(F.zip_with(_pieces(text), flags, lambda piece, gone: F.when(gone, mark(piece)).otherwise(piece)), "")
+    # A few words between two dropped sentences are of the same passage.
+    return F.regexp_replace(marked, f"{GONE}[^\n{GONE}]{{1,30}}(?={GONE})", GONE)
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     into: str = "lines",
@@ -40,18 +62,18 @@ def drop_recurring_lines(
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """Every row of ``docs`` with recurring lines taken out of its text.
+    """Every row of ``docs`` with recurring lines and sentences taken out of its text.
 
-    Adds the struct column ``into``: ``n_lines``, ``n_dropped`` and ``share_left``, the
-    characters left as a share of all (1 for an empty text). The document with the
-    smallest doc_id keeps a template's lines (a null id comes first, then the text's hash
-    decides). Lines of fewer than ``min_tokens`` tokens are too short to tell and stay, as
-    do lines that repeat only within one document; rows equal in doc_id and text count as
+    Adds the struct column ``into``: ``n_lines``, ``n_dropped`` (lines that went, in whole or
+    in part) and ``share_left``, the characters left as a share of all (1 for an empty text). The document with the
+    smallest doc_id keeps a template's text (a null id comes first, then the text's hash
+    decides). Pieces of fewer than ``min_tokens`` tokens are too short to tell and stay, as
+    do those that repeat only within one document; rows equal in doc_id and text count as
     one document. A null text stays null.
     """
     row = {"_doc": F.col(doc_id), "_hash": F.xxhash64(text)}
-    lines = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), F.posexplode(F.split(text, "\n")))
-    cut = lines.select("doc", "pos", F.split(F.regexp_replace("col", "[0-9]+", "0"), " ").alias("tokens"))
+    lines = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), F.posexplode(_pieces(F.col(text))))
+    cut = lines.select("doc", "pos", F.split(F.regexp_replace(F.btrim("col", F.lit(" \n")), "[0-9]+", "0"), " ").alias("tokens"))
     leaves = _with_leaves(cut.filter(F.size("tokens") >= min_tokens), least_to_generalise)
     found = write_table(leaves.select("doc", "pos", "leaf"), work_dir(docs.sparkSession, "line_leaves"))
     recurring = (
@@ -63,13 +85,13 @@ def drop_recurring_lines(
     same = docs[doc_id].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
     joined = docs.join(dropped, same, "left").drop("_doc", "_hash")
     whole = F.col(text)
-    left = F.array_join(
-        F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n"
-    )
+    joined = joined.withColumn("_marked", F.when(F.col("_dropped").isNotNull(), _without(whole, F.col("_dropped"))))
+    lines_left = F.regexp_replace("_marked", f"\n{GONE}+(?=\n|\\z)", "")
+    left = F.substr(F.regexp_replace(lines_left, f" *{GONE}+(?=\n|\\z)|{GONE}+", ""), F.lit(2))
     joined = joined.withColumn("_left", F.when(F.col("_dropped").isNull(), whole).otherwise(left))
     summary = F.struct(
         F.coalesce(F.size(F.split(whole, "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.regexp_count("_marked", F.lit(f"\n[^\n{GONE}]*+{GONE}")), F.lit(0)).alias("n_dropped"),
         F.coalesce(F.try_divide(F.length("_left"), F.length(whole)), F.lit(1.0)).alias("share_left"),
     )
-    return joined.withColumn(into, summary).withColumn(text, F.col("_left")).drop("_left", "_dropped")
+    return joined.withColumn(into, summary).withColumn(text, F.col("_left")).drop("_left", "_dropped", "_marked")

@@ -199,6 +199,23 @@ def test_recurring_lines_stay_once(spark):
     assert text[1] == "Own words of a second document\nshort one" and text[3] == ""
 
 
+def test_shared_passages_inside_lines_stay_once(spark):
+    passage = "The old mill stands by the river. Yes, it does. Nobody has ground any corn there for years."
+    texts = [
+        f"This line opens the first text. {passage} And so it ends with words.",
+        f"Here is another opening of a text. {passage} It closes in its own way, too.\n\nLast line of the second text",
+        f"A third text has it at the end. {passage}\n{passage}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [got[i]["text"] for i in range(3)] == [
+        texts[0],
+        "Here is another opening of a text. It closes in its own way, too.\n\nLast line of the second text",
+        "A third text has it at the end.",
+    ]
+    assert [(got[i]["lines"]["n_lines"], got[i]["lines"]["n_dropped"]) for i in range(3)] == [(1, 0), (3, 1), (2, 2)]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "a", "'s", "12", "é", "\u0301", "<|endoftext|>", "漢字", "!!", "😀"]
