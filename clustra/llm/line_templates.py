@@ -5,7 +5,8 @@ line. The pieces are sorted into a tree of fixed depth: by number of tokens, the
 their leading tokens, then by the rest. Variable fields are generalised: every number
 counts as the same one, and a longer piece may also differ in one of four parts. Pieces
 that share a leaf are instances of one template. A template found in several documents
-is kept in the first of them and dropped from the others.
+is kept in the first of them and dropped from the others. A line too short to tell by
+itself must be found in more documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ LEADING = 3
 PARTS = 4
 # Between two pieces: before a line feed, and after a sentence's end (not after "3." or "e.g.").
 CUT = r"""(?=\n)|(?<=[ 。！？])(?:(?<=[。！？])|(?<=[^\s.]{2}[.!?…]["'”’)]? ))"""
+# Characters of scripts that put no spaces between words: each is a token.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 # Stands for a dropped piece while a text is put together again; never a character, by Unicode's rules.
 GONE = "\uffff"
 
@@ -59,6 +62,9 @@ def drop_recurring_lines(
     into: str = "lines",
     min_tokens: int = 5,
     least_to_generalise: int = 16,
+    min_chars: int = 40,
+    min_chars_unspaced: int = 15,
+    least_docs_if_short: int = 5,
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
@@ -67,18 +73,30 @@ def drop_recurring_lines(
     Adds the struct column ``into``: ``n_lines``, ``n_dropped`` (lines that went, in whole or
     in part) and ``share_left``, the characters left as a share of all (1 for an empty text). The document with the
     smallest doc_id keeps a template's text (a null id comes first, then the text's hash
-    decides). Pieces of fewer than ``min_tokens`` tokens are too short to tell and stay, as
-    do those that repeat only within one document; rows equal in doc_id and text count as
-    one document. A null text stays null.
+    decides). Whole lines of fewer than ``min_tokens`` words and ``min_chars`` characters
+    (``min_chars_unspaced`` in scripts without spaces) go only if at least ``least_docs_if_short`` documents have them; sentences that short
+    inside a longer line stay, as do lines without letters (brackets, rules) and what
+    repeats only within one document. Rows equal in doc_id and text count as one document.
+    A null text stays null.
     """
     row = {"_doc": F.col(doc_id), "_hash": F.xxhash64(text)}
-    lines = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), F.posexplode(_pieces(F.col(text))))
-    cut = lines.select("doc", "pos", F.split(F.regexp_replace(F.btrim("col", F.lit(" \n")), "[0-9]+", "0"), " ").alias("tokens"))
-    leaves = _with_leaves(cut.filter(F.size("tokens") >= min_tokens), least_to_generalise)
-    found = write_table(leaves.select("doc", "pos", "leaf"), work_dir(docs.sparkSession, "line_leaves"))
-    recurring = (
-        found.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    )
+    whole_line = lambda piece, after: piece.startswith("\n") & F.coalesce(after.startswith("\n"), F.lit(True))
+    pieces = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), _pieces(F.col(text)).alias("all"))
+    following = F.slice("all", F.lit(2), F.size("all"))
+    lines = pieces.select(
+        "doc", F.posexplode(F.zip_with("all", following, lambda p, q: F.struct(p.alias("piece"), whole_line(p, q).alias("whole"))))
+    ).select("doc", "pos", "col.whole", F.regexp_replace(F.btrim("col.piece", F.lit(" \n")), "[0-9]+", "0").alias("plain"))
+    cut = lines.withColumn("tokens", F.split(F.rtrim(F.regexp_replace("plain", f"({UNSPACED}) ?", "$1 ")), " "))
+    words = F.size(F.split("plain", " "))
+    enough = F.when(F.size("tokens") > words, min_chars_unspaced).otherwise(min_chars)
+    cut = cut.withColumn("short", (words < min_tokens) & (F.length("plain") < enough))
+    may_go = ~F.col("short") | (F.col("whole") & F.col("plain").rlike(r"\p{L}"))
+    leaves = _with_leaves(cut.filter(may_go), least_to_generalise)
+    found = write_table(leaves.select("doc", "pos", "leaf", "short"), work_dir(docs.sparkSession, "line_leaves"))
+    ends = F.min("doc").alias("first"), F.max("doc").alias("last")
+    long_ones = found.filter("not short").groupBy("leaf").agg(*ends).filter("first < last")
+    in_docs = found.filter("short").select("leaf", "doc").distinct().groupBy("leaf").agg(*ends, F.count("*").alias("n"))
+    recurring = long_ones.unionByName(in_docs.filter(F.col("n") >= least_docs_if_short).drop("n"))
     again = found.join(recurring.select("leaf", "first"), "leaf").filter(F.col("doc") > F.col("first"))
     dropped = again.groupBy("doc").agg(F.collect_set("pos").alias("_dropped")).select("doc.*", "_dropped")
 

@@ -216,6 +216,17 @@ def test_shared_passages_inside_lines_stay_once(spark):
     assert [(got[i]["lines"]["n_lines"], got[i]["lines"]["n_dropped"]) for i in range(3)] == [(1, 0), (3, 1), (2, 2)]
 
 
+def test_short_lines_and_unspaced_scripts_recur(spark):
+    chinese = "这条河边的老磨坊已经很多年没有人来磨过粮食了"
+    texts = [f"{name} tells a story of their own here\nAll rights reserved.\n}}\nI see. {name} went away again on foot" for name in "ABCDEF"]
+    texts = [t + f"\n{chinese}" * (i < 2) + "\nOnly in three" * (i < 3) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got[0] == texts[0]
+    for i in range(1, 6):
+        assert got[i] == texts[i].replace("\nAll rights reserved.", "").replace(f"\n{chinese}", "")
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "a", "'s", "12", "é", "\u0301", "<|endoftext|>", "漢字", "!!", "😀"]
