@@ -5,13 +5,16 @@ tokens of a steady mean length and variety. Symbol noise, lists, shouting and wr
 encodings cut worse. Three measures are taken of every text: characters per token, the
 share of tokens that are single fallback bytes, and token entropy. Each language (or
 script, where the language is unknown) has a band for each measure, set from the median
-and spread over all its documents; a text outside a band is rejected.
+and spread over all its documents; a text outside a band is rejected. The fewer documents
+a language has, the wider are its bands; it is never held to those of another.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from array import array
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -23,14 +26,11 @@ from clustra.llm.tokens import Memory, tokenizer_path
 from clustra.session import work_dir, write_table
 
 SYMBOLS = "#*$%&|<>"
-# Documents from which a language's bands are taken; a smaller language uses all documents' bands.
-LEAST_FOR_BANDS = 100
-# Scripts by the range that holds their letters, for texts without a language.
-SCRIPTS = {
-    "latin": "A-Za-z\u00c0-\u024f", "greek": "\u0370-\u03ff", "cyrillic": "\u0400-\u052f", "hebrew": "\u0590-\u05ff",
-    "arabic": "\u0600-\u06ff", "devanagari": "\u0900-\u097f", "kana": "\u3040-\u30ff", "han": "\u4e00-\u9fff",
-    "hangul": "\uac00-\ud7af",
-}
+# Standard deviations among ordinary texts of one language, which count like this many of its documents.
+USUAL_SPREAD = {"chars_per_token": 0.04, "entropy": 0.11, "byte_share": 0.05}
+USUAL_COUNT = 20
+# Scripts whose letters' Unicode names begin otherwise; for texts without a language.
+SCRIPTS = {"cjk": "han", "hiragana": "kana", "katakana": "kana"}
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -90,10 +90,19 @@ def measure(text: str | None, path: str) -> tuple:
     return (*base, chars / max(1, len(ids)), float(seen[fallback].sum() / max(1, len(ids))), float(-np.log2(max(same, 1) / pairs)))
 
 
+@lru_cache(maxsize=1 << 16)
+def _script(letter: str) -> str:
+    name = re.split("[ -]", unicodedata.name(letter, "latin").lower())[0]
+    return SCRIPTS.get(name, name)
+
+
 def main_script(text: str | None) -> str:
-    """The script with the most letters in a text."""
-    counts = {name: len(re.findall(f"[{letters}]", text or "")) for name, letters in SCRIPTS.items()}
-    return max(counts, key=counts.get)
+    """The script with the most letters in a text; "latin" for a text without letters."""
+    counts = Counter()
+    for char, n in Counter(text or "").items():
+        if char.isalpha():
+            counts[_script(char)] += n
+    return max(sorted(counts), key=counts.get, default="latin")
 
 
 def measure_quality(
@@ -126,7 +135,7 @@ def judge_quality(measured: DataFrame, into: str = "quality", width: float = 5.0
     documents of a language set its bands: the median less (or plus) ``width`` standard
     deviations, estimated from the quartiles. Rejected are texts with few characters per
     token or low entropy, and texts with many fallback bytes. Short texts vary more, so
-    their bands are wider. ``measured`` is read twice; pass a written table.
+    their bands are wider, and so are those of languages with few documents. ``measured`` is read twice; pass a written table.
     """
     q = {name: F.col(f"{into}.{name}") for name in (column.split()[0] for column in MEASURES.split(","))}
     failed = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
@@ -134,20 +143,17 @@ def judge_quality(measured: DataFrame, into: str = "quality", width: float = 5.0
     quartiles = F.struct(*[F.percentile_approx(q[m], [0.25, 0.5, 0.75], 10_000).alias(m) for m in sides])
 
     based = measured.filter(~failed)
-    overall = based.agg(quartiles.alias("all")).first()["all"]
     by_kind = based.groupBy(q["kind"].alias("_kind")).agg(quartiles.alias("_own"), F.count("*").alias("_n"))
     # Written first: Spark then knows its size and broadcasts it if it is small.
-    by_kind = write_table(
-        by_kind.filter(F.col("_n") >= LEAST_FOR_BANDS).drop("_n"), work_dir(measured.sparkSession, "quality_bands")
-    )
+    by_kind = write_table(by_kind, work_dir(measured.sparkSession, "quality_bands"))
     slack = F.sqrt(1 + 100 / F.greatest(q["n_words"], F.lit(1)))
     outside = F.lit(False)
     for name, side in sides.items():
-        low, middle, high = (
-            F.coalesce(F.col("_own")[name][i], F.lit(overall[name][i] if overall[name] else 0.0)) for i in range(3)
-        )
-        spread = F.greatest((high - low) / 1.349, F.lit(0.005))
-        outside = outside | (side * (q[name] - middle) > width * spread * slack)
+        low, middle, high = (F.col("_own")[name][i] for i in range(3))
+        own, usual = F.pow((high - low) / 1.349, 2), USUAL_SPREAD[name] ** 2
+        blended = F.sqrt((F.col("_n") * own + USUAL_COUNT * usual) / (F.col("_n") + USUAL_COUNT))
+        spread = F.greatest(blended, F.lit(0.005)) * F.sqrt(1 + USUAL_COUNT / F.col("_n"))
+        outside = outside | F.coalesce(side * (q[name] - middle) > width * spread * slack, F.lit(False))
     verdict = F.struct(f"{into}.*", failed.alias("base_failed"), (~failed & ~outside).alias("kept"))
     joined = measured.join(by_kind, q["kind"] == F.col("_kind"), "left")
-    return joined.withColumn(into, verdict).drop("_kind", "_own")
+    return joined.withColumn(into, verdict).drop("_kind", "_own", "_n")

@@ -259,6 +259,26 @@ def test_quality_counts_and_verdicts(spark):
             assert q["kept"] == (r["doc_id"] >= len(ODD_TEXTS) + len(noisy)) or q["base_failed"]
 
 
+def test_rare_languages_have_bands_of_their_own(spark):
+    # Made up for the test: ordinary words in random order.
+    ordinary = {
+        "en": "this morning the weather was very good so we all went for a walk along river where children were flying kites and old people sat in shade of trees talking about their work",
+        "hi": "आज सुबह मौसम बहुत अच्छा था इसलिए हम सब नदी के किनारे घूमने गए वहाँ बच्चे पतंग उड़ा रहे थे और बूढ़े लोग पेड़ों की छाया में बैठकर बातें कर",
+        "ko": "오늘 아침에는 날씨가 아주 좋아서 우리는 강가로 산책을 나갔다 아이들은 연을 날리고 있었고 노인들은 나무 그늘에 앉아 이야기를 나누고 있었다 할아버지는 시골에서 작은 가게를 운영하신다",
+        "ka": "დღეს დილით ძალიან კარგი ამინდი იყო და ჩვენ მდინარის პირას სასეირნოდ წავედით ბავშვები ფრანს უშვებდნენ მოხუცები კი ხეების ჩრდილში ისხდნენ",
+    }
+    rng, rows = random.Random(5), []
+    for lang, n in {"en": 150, "hi": 3, "ko": 4, "ka": 5}.items():
+        words_of_it = ordinary[lang].split()
+        for _ in range(n):
+            rows.append((len(rows), " ".join(rng.choices(words_of_it, k=65)), None if lang == "ka" else lang))
+    rows.append((len(rows), " ".join(f"#{rng.random()}$|" for _ in range(65)), "en"))
+    measured = quality.measure_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).cache()
+    got = {r["doc_id"]: r["quality"] for r in quality.judge_quality(measured).collect()}
+    assert [i for i, q in got.items() if not q["kept"]] == [len(rows) - 1]
+    assert got[len(rows) - 2]["kind"] == "georgian"
+
+
 def test_url_rules_and_globs(spark):
     rules = [url_rules.SiteRule("net", "/", "block"), url_rules.SiteRule("a.net", "/en/", "allow")]
     urls = {
