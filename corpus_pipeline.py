@@ -17,8 +17,9 @@ from clustra.llm.packing import pack_documents
 from clustra.llm.quality import judge_quality, measure_quality
 from clustra.session import read_table, work_dir, write_table
 
-# A document of which less than this share is its own text is a copy of others, not a document.
+# A document is a copy of others if less than this share is its own text, and that is under so many words.
 LEAST_OWN_SHARE = 0.2
+LEAST_OWN_WORDS = 50
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document has; those left with next to nothing go."""
-    cleaned = drop_recurring_lines(docs, "_lines").filter(F.col("_lines.share_left") >= LEAST_OWN_SHARE)
+    words = F.regexp_count("text", F.lit(r"\S++"))
+    own = (F.col("_lines.share_left") >= LEAST_OWN_SHARE) | (words >= LEAST_OWN_WORDS)
+    cleaned = drop_recurring_lines(docs, "_lines").filter(own)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

@@ -23,6 +23,15 @@ def test_stages_hand_documents_on(spark, request, scale, scratch):
     assert {"sequence_id", "offset"} <= set(docs.columns)
 
 
+def test_long_documents_keep_their_own_words(spark, tiny):
+    shared = "\n".join(f"Shared line {'abcdefghij'[i % 10] * (1 + i // 10)} of both of these documents" for i in range(100))
+    own = " ".join(f"own{'abcdefghij'[i % 10] * (1 + i // 10)}" for i in range(60))
+    rows = [(1, shared), (2, f"{shared}\n{own}"), (3, f"{shared}\n{own[:40]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, tiny).collect()}
+    assert got == {1: shared, 2: own}
+
+
 def test_empty_table_passes_through(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
