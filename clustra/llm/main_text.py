@@ -5,14 +5,17 @@ and classes from the body down) become one node of the host's style tree. A node
 importance is an entropy over the host's different pages: of the layouts its elements
 have inside (presentation) and of the texts they hold (content). An element that looks
 and reads much the same everywhere is part of the site, not of the page, and its whole
-branch is removed from every page. Elements whose tag or class says what they are (a
-``nav``, a ``footer``, a ``div class="ad"``) need no such evidence.
+branch is removed from every page. Elements whose tag says what they are (a ``nav``, a
+``footer``) need no such evidence. A class that says so (``ad``, ``sidebar``) is a hint: it
+lowers the importance, and removes a branch by itself only if most of the page's own text
+lies elsewhere.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -41,12 +44,14 @@ NOISE_TAGS = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
-# The same, named by a word of their class, id or role.
+# Words of a class, id or role that hint at the same.
 NOISE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Importance of a node so named, as a share of what its texts and layouts give.
+NAMED_IMPORTANCE = 0.7
 CONTENT_TAGS = {"article", "main"}
 # Elements further down are not nodes of their own.
 DEEPEST = 12
@@ -55,24 +60,28 @@ DEEPEST = 12
 class Element:
     """An open element: its place in the style tree and what its own start says about it."""
 
-    __slots__ = ("tag", "path", "begin", "layout", "noise", "content")
+    __slots__ = ("tag", "path", "begin", "layout", "noise", "content", "named", "kept_from")
 
     def __init__(self, tag: str = "", path: str = "", begin: int = 0, noise: bool = False, content: bool = False):
         self.tag, self.path, self.begin, self.noise, self.content = tag, path, begin, noise, content
         self.layout: list[str] = []
+        self.named, self.kept_from = False, 0
 
 
 class Page(HTMLParser):
     """One page, read once: the text left without noise, and the nodes that the style tree judges.
 
     Nodes are elements outside of declared content (``article``, ``main``); a branch that
-    is noise by its own name is one node, whatever it holds.
+    is noise by its own tag is one node, whatever it holds.
     """
 
     def __init__(self, html: str, dropped: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.dropped = dropped
         self.kept: list[str] = []  # text outside of noise; "\0" ends a block
+        self.declared: list[int] = []  # characters of each of these in declared content
+        self.hinted: list[tuple[int, int]] = []  # where branches with a listed word begin and end in ``kept``
+        self.named: set[int] = set()  # nodes with a listed word
         self.all: list[str] = []
         self.nodes: dict[int, tuple[list[str], list[str]]] = {}  # id: texts, layouts
         self.open = [Element()]
@@ -82,14 +91,34 @@ class Page(HTMLParser):
             self.end()
 
     def text(self) -> str:
-        blocks = (" ".join(block.split()) for block in "".join(self.kept).split("\0"))
+        blocks = (" ".join(block.split()) for block in "".join(self.without_hinted()).split("\0"))
         return "\n\n".join(filter(None, blocks))
 
+    def without_hinted(self) -> list[str]:
+        """``kept`` without the named branches, but for those with over half of the page's own text.
+
+        That is the text in declared content, or all of it where the page declares none.
+        """
+        if not self.hinted:
+            return self.kept
+        own = self.declared if any(self.declared) else [len(piece.strip("\0 \n\r\t")) for piece in self.kept]
+        before = [0, *accumulate(own)]
+        left, at = [], 0
+        for begin, end in sorted(self.hinted):
+            if begin >= at and 2 * (before[end] - before[begin]) <= before[-1]:
+                left += self.kept[at:begin]
+                at = end
+        return left + self.kept[at:]
+
+    def keep(self, piece: str, declared: int = 0) -> None:
+        self.kept.append(piece)
+        self.declared.append(declared)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS or tag == "hr":
-            self.kept.append("\0")
+            self.keep("\0")
         elif tag == "br":
-            self.kept.append(" ")
+            self.keep(" ")
         if tag in VOID:
             return
         for depth in range(len(self.open) - 1, 0, -1):
@@ -103,8 +132,7 @@ class Page(HTMLParser):
         parent = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not parent.content)
-        if names and not noise and tag not in ("html", "body"):
-            noise = not NOISE_WORDS.isdisjoint(re.split("[^a-z]+", names))
+        named = bool(names) and not noise and tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(re.split("[^a-z]+", names))
         path = ""
         if tag in BLOCKS:
             parent.layout.append(tag)
@@ -112,13 +140,14 @@ class Page(HTMLParser):
                 path = f"{parent.path}/{tag}.{names}"
                 noise = noise or signed_hash(path) in self.dropped
         self.open.append(Element(tag, path, len(self.all), noise, parent.content or tag in CONTENT_TAGS))
+        self.open[-1].named, self.open[-1].kept_from = named, len(self.kept)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # HTML knows no self-closing elements but the void ones
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.kept.append("\0")
+            self.keep("\0")
         if any(element.tag == tag for element in self.open):
             while self.open[-1].tag != tag:
                 self.end()
@@ -126,15 +155,19 @@ class Page(HTMLParser):
 
     def end(self) -> None:
         element = self.open.pop()
+        if element.named:
+            self.hinted.append((element.kept_from, len(self.kept)))
         if element.path and element.tag not in ("html", "body"):
             texts, layouts = self.nodes.setdefault(signed_hash(element.path), ([], []))
             texts += self.all[element.begin :]
             layouts.append(",".join(element.layout))
+            if element.named:
+                self.named.add(signed_hash(element.path))
 
     def handle_data(self, data: str) -> None:
         self.all.append(data)
         if not self.open[-1].noise:
-            self.kept.append(data.replace("\0", " "))
+            self.keep(data.replace("\0", " "), len(data.strip()) if self.open[-1].content else 0)
 
 
 def signed_hash(text: str) -> int:
@@ -152,16 +185,16 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     on at least ``least_pages`` pages and at least 1% of their host's.
     """
 
-    @F.pandas_udf("array<struct<node: long, text: long, layout: long, whole: long>>")
+    @F.pandas_udf("array<struct<node: long, text: long, layout: long, whole: long, named: boolean>>")
     def nodes(htmls: pd.Series) -> pd.Series:
         rows = []
         for html in htmls:
             page = Page(html)
             whole = signed_hash("".join(page.all))
             rows.append(
-                [{"node": 0, "text": whole, "layout": 0, "whole": whole}]
+                [{"node": 0, "text": whole, "layout": 0, "whole": whole, "named": False}]
                 + [
-                    {"node": node, "text": signed_hash("".join(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole}
+                    {"node": node, "text": signed_hash("".join(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
                     for node, (texts, layouts) in page.nodes.items()
                 ]
             )
@@ -173,17 +206,18 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
 
     def entropy(column: str) -> DataFrame:
         """Entropy of a node's values as a share of its maximum, and the node's pages."""
-        counted = single.groupBy("host", "node", column).agg(F.count("*").alias("n"))
+        counted = single.groupBy("host", "node", column).agg(F.count("*").alias("n"), F.max("named").alias("named"))
         n = F.sum("n")
         bits = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
         return counted.groupBy("host", "node").agg(
-            n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(f"{column}_entropy"), F.max(column).alias(f"{column}_any")
+            n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(f"{column}_entropy"), F.max(column).alias(f"{column}_any"), F.max("named").alias("named")
         )
 
-    judged = entropy("text").join(entropy("layout").drop("pages"), ["host", "node"])
+    judged = entropy("text").join(entropy("layout").drop("pages", "named"), ["host", "node"])
     importance = F.when(F.col("layout_any") == 0, F.col("text_entropy")).otherwise(
         (F.col("text_entropy") + F.col("layout_entropy")) / 2
     )
+    importance = importance * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
     sizes = judged.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
     low = judged.filter("node != 0").join(sizes, "host").filter(
         (importance < least_importance) & (F.col("pages") >= F.greatest(F.lit(least_pages), F.col("host_pages") / 100))

@@ -140,6 +140,19 @@ def test_main_text_of_pages(spark):
     assert len(got) == 5 and texts == {0: "A & B\n\nBold line\n\nNext block <3\n\nx\n\ny", 1: "", 2: "", 3: "plain < text"}
 
 
+def test_names_do_not_remove_the_article(spark):
+    story = "The story of the page, long enough to be most of it."
+    pages = [
+        f'<div class="content has-sidebar"><div class="sidebar">Links</div><article>{story}</article></div>',
+        f'<article class="post comment-open">{story}<div class="share">Share</div></article>',
+        f'<div id="widget-page"><p>{story}</p><p class="promo">Buy</p></div>',
+        f'<main>{story}</main><div class="comments"><p>{story} {story} Not so.</p></div>',
+    ]
+    rows = [(i, f"http://{i}.example.com/", f"<body>{page}</body>") for i, page in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got} == {story}
+
+
 def test_unnamed_site_parts_are_found(spark):
     body = "<div class='x1'><div>Call us</div><p>today</p></div><div class='x2'><p>Story %d</p>%s</div>"
     rows = [(i, f"http://a.b/{i}", body % (i, "<p>more</p>" * (i % 4))) for i in range(12)]
