@@ -81,6 +81,7 @@ class Page(HTMLParser):
         self.kept: list[str] = []  # text outside of noise; "\0" ends a block
         self.declared: list[int] = []  # characters of each of these in declared content
         self.hinted: list[tuple[int, int]] = []  # where branches with a listed word begin and end in ``kept``
+        self.parents: dict[int, int] = {}
         self.named: set[int] = set()  # nodes with a listed word
         self.all: list[str] = []
         self.nodes: dict[int, tuple[list[str], list[str]]] = {}  # id: texts, layouts
@@ -161,6 +162,7 @@ class Page(HTMLParser):
             texts, layouts = self.nodes.setdefault(signed_hash(element.path), ([], []))
             texts += self.all[element.begin :]
             layouts.append(",".join(element.layout))
+            self.parents[signed_hash(element.path)] = signed_hash(self.open[-1].path)
             if element.named:
                 self.named.add(signed_hash(element.path))
 
@@ -182,48 +184,46 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     a page do not make it part of the site. Importance is the entropy of a node's texts
     over the pages that have it, as a share of the most it could be; for nodes with
     elements inside, the mean of that and the entropy of their layouts. Judged are nodes
-    on at least ``least_pages`` pages and at least 1% of their host's.
+    on at least ``least_pages`` pages, however many their host has. Of a branch that goes,
+    only the topmost node is listed.
     """
 
-    @F.pandas_udf("array<struct<node: long, text: long, layout: long, whole: long, named: boolean>>")
+    @F.pandas_udf("array<struct<node: long, parent: long, text: long, layout: long, whole: long, named: boolean>>")
     def nodes(htmls: pd.Series) -> pd.Series:
         rows = []
         for html in htmls:
             page = Page(html)
             whole = signed_hash("".join(page.all))
             rows.append(
-                [{"node": 0, "text": whole, "layout": 0, "whole": whole, "named": False}]
-                + [
-                    {"node": node, "text": signed_hash("".join(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
+                [
+                    {"node": node, "parent": page.parents[node], "text": signed_hash("".join(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
                     for node, (texts, layouts) in page.nodes.items()
                 ]
             )
         return pd.Series(rows, dtype=object)
 
-    # Node 0 stands for the page itself.
     found = pages.filter(F.col("html").isNotNull()).select("host", F.explode(nodes("html")).alias("of"))
     single = write_table(found.select("host", "of.*").distinct(), work_dir(pages.sparkSession, "page_nodes"))
 
     def entropy(column: str) -> DataFrame:
         """Entropy of a node's values as a share of its maximum, and the node's pages."""
-        counted = single.groupBy("host", "node", column).agg(F.count("*").alias("n"), F.max("named").alias("named"))
+        counted = single.groupBy("host", "node", column).agg(F.count("*").alias("n"), F.max("named").alias("named"), F.max("parent").alias("parent"))
         n = F.sum("n")
         bits = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
         return counted.groupBy("host", "node").agg(
-            n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(f"{column}_entropy"), F.max(column).alias(f"{column}_any"), F.max("named").alias("named")
+            n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(f"{column}_entropy"), F.max(column).alias(f"{column}_any"), F.max("named").alias("named"), F.max("parent").alias("parent")
         )
 
-    judged = entropy("text").join(entropy("layout").drop("pages", "named"), ["host", "node"])
+    judged = entropy("text").join(entropy("layout").drop("pages", "named", "parent"), ["host", "node"])
     importance = F.when(F.col("layout_any") == 0, F.col("text_entropy")).otherwise(
         (F.col("text_entropy") + F.col("layout_entropy")) / 2
     )
     importance = importance * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
-    sizes = judged.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
-    low = judged.filter("node != 0").join(sizes, "host").filter(
-        (importance < least_importance) & (F.col("pages") >= F.greatest(F.lit(least_pages), F.col("host_pages") / 100))
-    )
+    low = judged.filter((importance < least_importance) & (F.col("pages") >= least_pages)).select("host", "node", "parent")
+    low = write_table(low, work_dir(pages.sparkSession, "low_nodes"))
+    top = low.join(low.select("host", F.col("node").alias("parent")), ["host", "parent"], "left_anti")
     return write_table(
-        low.groupBy("host").agg(F.collect_list("node").alias("dropped")), work_dir(pages.sparkSession, "site_nodes")
+        top.groupBy("host").agg(F.collect_list("node").alias("dropped")), work_dir(pages.sparkSession, "site_nodes")
     )
 
 

@@ -160,6 +160,13 @@ def test_unnamed_site_parts_are_found(spark):
     assert all(r["text"].startswith(f"Story {r['page_id']}") for r in got)
 
 
+def test_site_parts_on_few_pages_of_a_large_host_go(spark):
+    notice = '<div class="x"><div><p>Closed on Monday</p></div></div>'
+    rows = [(i, "http://a.example.com/", f"<body>{notice * (i < 8)}<p>Story {i}</p></body>") for i in range(1000)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 1000 and all(r["text"] == f"Story {r['page_id']}" for r in got)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     docs = odd_docs(spark)
     rows = packing.pack_documents(docs, capacity=512, shard_pieces=10).collect()
