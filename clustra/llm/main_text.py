@@ -53,8 +53,8 @@ NOISE_WORDS = {
 # Importance of a node so named, as a share of what its texts and layouts give.
 NAMED_IMPORTANCE = 0.7
 CONTENT_TAGS = {"article", "main"}
-# Elements further down are not nodes of their own.
-DEEPEST = 12
+# For hashes of runs of texts, which cost the same for short and long runs.
+_PRIME, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E687
 
 
 class Element:
@@ -62,7 +62,7 @@ class Element:
 
     __slots__ = ("tag", "path", "begin", "layout", "noise", "content", "named", "kept_from")
 
-    def __init__(self, tag: str = "", path: str = "", begin: int = 0, noise: bool = False, content: bool = False):
+    def __init__(self, tag: str = "", path: int = 0, begin: int = 0, noise: bool = False, content: bool = False):
         self.tag, self.path, self.begin, self.noise, self.content = tag, path, begin, noise, content
         self.layout: list[str] = []
         self.named, self.kept_from = False, 0
@@ -71,8 +71,8 @@ class Element:
 class Page(HTMLParser):
     """One page, read once: the text left without noise, and the nodes that the style tree judges.
 
-    Nodes are elements outside of declared content (``article``, ``main``); a branch that
-    is noise by its own tag is one node, whatever it holds.
+    Nodes are block elements at any depth, in declared content (``article``, ``main``) too;
+    a branch that is noise by its own tag is one node, whatever it holds.
     """
 
     def __init__(self, html: str, dropped: frozenset[int] = frozenset()):
@@ -84,7 +84,8 @@ class Page(HTMLParser):
         self.parents: dict[int, int] = {}
         self.named: set[int] = set()  # nodes with a listed word
         self.all: list[str] = []
-        self.nodes: dict[int, tuple[list[str], list[str]]] = {}  # id: texts, layouts
+        self.sums, self.powers = [0], [1]  # of the hashes of ``all`` up to each place
+        self.nodes: dict[int, tuple[list[int], list[str]]] = {}  # id: hashes of texts, layouts
         self.open = [Element()]
         self.feed(html)
         self.close()
@@ -134,12 +135,12 @@ class Page(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not parent.content)
         named = bool(names) and not noise and tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(re.split("[^a-z]+", names))
-        path = ""
+        path = parent.path
         if tag in BLOCKS:
             parent.layout.append(tag)
-            if not (parent.noise or parent.content or tag in CONTENT_TAGS) and len(self.open) <= DEEPEST:
-                path = f"{parent.path}/{tag}.{names}"
-                noise = noise or signed_hash(path) in self.dropped
+            if not parent.noise:
+                path = signed_hash(f"{parent.path}/{tag}.{names}")
+                noise = noise or path in self.dropped
         self.open.append(Element(tag, path, len(self.all), noise, parent.content or tag in CONTENT_TAGS))
         self.open[-1].named, self.open[-1].kept_from = named, len(self.kept)
 
@@ -158,16 +159,18 @@ class Page(HTMLParser):
         element = self.open.pop()
         if element.named:
             self.hinted.append((element.kept_from, len(self.kept)))
-        if element.path and element.tag not in ("html", "body"):
-            texts, layouts = self.nodes.setdefault(signed_hash(element.path), ([], []))
-            texts += self.all[element.begin :]
+        if element.path != self.open[-1].path and element.tag not in ("html", "body"):
+            texts, layouts = self.nodes.setdefault(element.path, ([], []))
+            texts.append((self.sums[-1] - self.sums[element.begin] * self.powers[len(self.all) - element.begin]) % _PRIME)
             layouts.append(",".join(element.layout))
-            self.parents[signed_hash(element.path)] = signed_hash(self.open[-1].path)
+            self.parents[element.path] = self.open[-1].path
             if element.named:
-                self.named.add(signed_hash(element.path))
+                self.named.add(element.path)
 
     def handle_data(self, data: str) -> None:
         self.all.append(data)
+        self.sums.append((self.sums[-1] * _BASE + signed_hash(data)) % _PRIME)
+        self.powers.append(self.powers[-1] * _BASE % _PRIME)
         if not self.open[-1].noise:
             self.keep(data.replace("\0", " "), len(data.strip()) if self.open[-1].content else 0)
 
@@ -196,7 +199,7 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
             whole = signed_hash("".join(page.all))
             rows.append(
                 [
-                    {"node": node, "parent": page.parents[node], "text": signed_hash("".join(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
+                    {"node": node, "parent": page.parents[node], "text": signed_hash(str(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
                     for node, (texts, layouts) in page.nodes.items()
                 ]
             )

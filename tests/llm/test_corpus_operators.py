@@ -167,6 +167,14 @@ def test_site_parts_on_few_pages_of_a_large_host_go(spark):
     assert len(got) == 1000 and all(r["text"] == f"Story {r['page_id']}" for r in got)
 
 
+def test_site_parts_in_content_and_far_down_go(spark):
+    part = "<div class='x'><p>Read our other stories</p></div>"
+    pages = lambda i: (f"<main>{part}<p>Story {i}</p></main>", f"{'<div>' * 20}{part}<p>Story {i}</p>{'</div>' * 20}")
+    rows = [(i, f"http://{k}.example.com/", f"<body>{page}</body>") for i in range(20) for k, page in enumerate(pages(i))]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 40 and all(r["text"] == f"Story {r['page_id']}" for r in got)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     docs = odd_docs(spark)
     rows = packing.pack_documents(docs, capacity=512, shard_pieces=10).collect()
