@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -77,6 +77,14 @@ def train_svm(x: np.ndarray, positive: np.ndarray, strength: float = 10.0, round
     return w[:-1], float(w[-1])
 
 
+def _train(job: str | tuple[str, str], x: np.ndarray, langs: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, float]:
+    """The machine of a family against the rest, or of a pair of languages."""
+    if isinstance(job, str):
+        return train_svm(x, groups == job)
+    both = (langs == job[0]) | (langs == job[1])
+    return train_svm(x[both], langs[both] == job[0])
+
+
 @dataclass
 class LanguageModel:
     """Machines for families (one against the rest) and, in each family, for pairs of languages."""
@@ -86,17 +94,23 @@ class LanguageModel:
     pairs: dict[tuple[str, str], tuple[np.ndarray, float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, x: np.ndarray, langs: np.ndarray) -> LanguageModel:
+    def fit(cls, x: np.ndarray, langs: np.ndarray, spark: SparkSession | None = None) -> LanguageModel:
+        """Train all machines here or, with ``spark``, each as a task."""
         model = cls()
         for lang in sorted(set(langs)):
             model.members.setdefault(family_of(lang), []).append(lang)
         groups = np.array([family_of(lang) for lang in langs])
-        for family, members in model.members.items():
-            if len(model.members) > 1:
-                model.families[family] = train_svm(x, groups == family)
-            for a, b in combinations(members, 2):
-                both = (langs == a) | (langs == b)
-                model.pairs[a, b] = train_svm(x[both], langs[both] == a)
+        families = list(model.members) if len(model.members) > 1 else []
+        pairs = [pair for members in model.members.values() for pair in combinations(members, 2)]
+        if spark is None:
+            trained = [_train(job, x, langs, groups) for job in [*families, *pairs]]
+        else:
+            sample = spark.sparkContext.broadcast((x, langs, groups))
+            jobs = spark.sparkContext.parallelize([*families, *pairs], len(families) + len(pairs))
+            trained = jobs.map(lambda job: _train(job, *sample.value)).collect()
+            sample.unpersist()
+        model.families = dict(zip(families, trained))
+        model.pairs = dict(zip(pairs, trained[len(families) :]))
         return model
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -123,33 +137,34 @@ def _squash(margin: float) -> float:
 
 
 def fit_languages(
-    docs: DataFrame, may_learn: Column, rows_per_language: int = 400, most_languages: int = 100
+    docs: DataFrame, may_learn: Column, rows_per_language: int = 400, most_rows: int = 40_000, rows_here: int = 10_000
 ) -> LanguageModel:
     """Train on a bounded sample: about ``rows_per_language`` labelled texts of each language.
 
-    Only rows where ``may_learn`` holds and ``lang`` is not null are used; of more than
-    ``most_languages`` languages the most frequent are learned. The sample is drawn by a
-    hash of the text, so a rerun trains the same model.
+    Only rows where ``may_learn`` holds and ``lang`` is not null are used. Every language is
+    learned; where that would take more than ``most_rows`` texts, each language gives fewer,
+    but 20 at least. With more than ``rows_here`` texts the machines are trained as Spark
+    tasks. The sample is drawn by a hash of the text, so a rerun trains the same model.
     """
     usable = docs.filter(may_learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not frequent:
+    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not sizes:
         return LanguageModel()
-    rate = F.lit(0.0)
-    for row in frequent:
-        rate = F.when(F.col("lang") == row["lang"], min(1.0, rows_per_language / row["count"])).otherwise(rate)
+    rows_each = min(rows_per_language, max(20, most_rows // len(sizes)))
+    rates = docs.sparkSession.createDataFrame([(k, min(1.0, rows_each / n)) for k, n in sizes.items()], "lang string, rate double")
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).tobytes() for t in texts], dtype=object)
 
-    drawn = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
+    drawn = usable.join(F.broadcast(rates), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
     # Copies of one text are drawn together; they are one example.
-    sample = drawn.select("lang", packed("text").alias("x")).distinct().limit(2 * rows_per_language * len(frequent)).toPandas()
+    sample = drawn.select("lang", packed("text").alias("x")).distinct().limit(2 * rows_each * len(sizes)).toPandas()
     if sample.empty:
         return LanguageModel()
     sample = sample.sort_values(["lang", "x"])
-    return LanguageModel.fit(np.stack([np.frombuffer(x, np.float32) for x in sample["x"]]), sample["lang"].to_numpy())
+    x = np.stack([np.frombuffer(x, np.float32) for x in sample["x"]])
+    return LanguageModel.fit(x, sample["lang"].to_numpy(), docs.sparkSession if len(x) > rows_here else None)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:

@@ -340,3 +340,14 @@ def test_languages_held_out(spark, small):
     odd = language_id.with_language(odd_docs(spark), model).collect()
     assert all((r["language"]["lang"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) for r in odd)
     assert language_id.fit_languages(docs.limit(0), F.lit(True)).predict("text") == ("und", 0.0)
+
+
+def test_every_labelled_language_is_learned(spark):
+    # Made up for the test: 110 languages, each with a few syllables of its own.
+    rng, rows = random.Random(3), []
+    for i in range(110):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)]
+        rows += [(f"x{i:03}", " ".join(rng.choices(syllables, k=60))) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language_id.fit_languages(docs, F.lit(True), rows_here=0)
+    assert all(model.predict(text)[0] == lang for lang, text in rows)
