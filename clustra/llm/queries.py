@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustra.llm import language_id, line_templates, main_text, mixing, packing, quality, token_counts, url_rules, vector_search
+from clustra.llm import (
+    language_id, line_templates, main_text, mixing, packing, quality, repeated_text, token_counts, url_rules, vector_search,
+)
 from clustra.llm.near_copies import near_copy_groups
 from clustra.session import read_table, work_dir, write_table
 
@@ -81,3 +83,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.with_language(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
     )
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, how many of them other text repeats, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_text.drop_repeated_text(docs).select(
+        "doc_id", "repeated.n_bytes", "repeated.n_removed", "repeated.n_spans",
+        F.sha2("repeated.kept", 256).alias("kept_sha256"),
+    )
