@@ -8,30 +8,35 @@ jobs over three tables, and the state is stored in the shared checkpoint folder:
 * ``docs``  (doc_id, t0 .. t{k-1}): expected topic counts per document;
 * ``terms`` (term_id, t0 .. t{k-1}): expected topic counts per term.
 
-Both count tables come out of one aggregation keyed by (kind, id) and are stored
-together, so an iteration is one pass over the edges and one write.
-
 One iteration computes, for every edge, responsibilities proportional to
 ``(N_wk + eta - 1) (N_dk + alpha - 1) / (N_k + W (eta - 1))``, normalizes them over
-topics, and sums ``n`` times them per document and per term. Topic counts are
-columns, so the sums are plain grouped aggregations. The edge-term join goes through
-``split_join``: terms used in very many documents are served from a broadcast slice.
+topics, and sums ``n`` times them per document and per term.
+
+The edges are dealt once into parts of whole documents and stay there in memory over all
+iterations. What travels are counts: each term's go to the parts that have the term, and
+every part returns its documents' new counts and its share of the terms'. Both count
+tables come out of one aggregation keyed by (kind, id) and are stored together.
 
-Every iteration's state is written under ``iter=<n>``; those at multiples of the
-checkpoint interval (and the last) are resume points. ``resume`` continues from the
-latest resume point and produces the same model as an uninterrupted fit.
+Every iteration's state is written under ``iter=<n>``. Those at multiples of the
+checkpoint interval, and the last, are resume points and stay; others are deleted once
+the next is written. ``resume`` continues from the latest resume point and produces the
+same model as an uninterrupted fit.
 """
 
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustra.operators.skew import hot_keys, split_join
-from clustra.session import write_table
+from clustra.session import drop_folder, keep_dealt, shuffle_partitions, write_table
+
+EDGES_PER_PART = 500_000
 
 
 class Interrupted(RuntimeError):
@@ -122,25 +127,61 @@ def _initial_state(edges: DataFrame, k: int, seed: int) -> DataFrame:
     return _both_sums(shares, k)
 
 
-def _step(
-    edges: DataFrame, docs: DataFrame, terms: DataFrame, k: int, alpha: float, eta: float, vocab_size: int,
-    hot: list,
-) -> DataFrame:
-    totals = terms.agg(*[F.sum(c).alias(c) for c in _topic_cols(k)]).first()
-    d = docs.select("doc_id", *[F.col(f"t{j}").alias(f"d{j}") for j in range(k)])
-    w = terms.select("term_id", *[F.col(f"t{j}").alias(f"w{j}") for j in range(k)])
-    joined = split_join(edges.join(d, "doc_id"), w, "term_id", hot)
-    num: list[Column] = [
-        (F.col(f"w{j}") + F.lit(eta - 1.0))
-        * (F.col(f"d{j}") + F.lit(alpha - 1.0))
-        / F.lit(float(totals[f"t{j}"]) + vocab_size * (eta - 1.0))
-        for j in range(k)
-    ]
-    norm = num[0]
-    for x in num[1:]:
-        norm = norm + x
-    shares = joined.select("doc_id", "term_id", *[(F.col("n") * x / norm).alias(f"t{j}") for j, x in enumerate(num)])
-    return _both_sums(shares, k)
+@dataclass
+class DealtEdges:
+    """The corpus in parts of whole documents, and which parts have which term; both stay in memory."""
+
+    edges: DataFrame
+    parts: int
+    places: DataFrame
+
+    @classmethod
+    def deal(cls, edges: DataFrame) -> DealtEdges:
+        # A part is worked on as a whole, so it holds about EDGES_PER_PART edges however large the corpus is.
+        parts = max(4 * shuffle_partitions(edges.sparkSession), edges.count() // EDGES_PER_PART)
+        placed = keep_dealt(edges.withColumn("part", _part("doc_id", parts)), "part")
+        return cls(placed, parts, keep_dealt(placed.select("term_id", "part").distinct(), "term_id"))
+
+    def close(self) -> None:
+        self.places.unpersist()
+        self.edges.unpersist()
+
+
+def _part(doc_id: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(parts)).cast("int")
+
+
+def _shares(dealt: DealtEdges, docs: DataFrame, terms: DataFrame, settings: dict) -> DataFrame:
+    """(kind, id, t0 ..): every part's new counts of its documents and terms."""
+    k, alpha, eta, vocab_size = (settings[name] for name in ("k", "alpha", "eta", "vocab_size"))
+    cols = _topic_cols(k)
+    totals = terms.agg(*[F.sum(c) for c in cols]).first()
+    scale = np.array([n + vocab_size * (eta - 1.0) for n in totals])
+    of_terms = dealt.places.join(terms, "term_id").select("part", F.lit("term").alias("kind"), F.col("term_id").cast("long").alias("id"), *cols)
+    of_docs = docs.select(_part("doc_id", dealt.parts).alias("part"), F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), *cols)
+
+    def expect(edges: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        total, sides = 1.0 / scale, {}
+        for kind, prior in (("doc", alpha), ("term", eta)):
+            known = counts[counts["kind"] == kind]
+            ids = pd.Index(known["id"])
+            sides[kind] = ids, ids.get_indexer(edges[f"{kind}_id"])
+            total = total * (known[cols].to_numpy() + prior - 1.0)[sides[kind][1]]
+        total *= (edges["n"].to_numpy() / total.sum(axis=1))[:, None]
+        new = []
+        for kind, (ids, at) in sides.items():
+            sums = {c: np.bincount(at, total[:, j], len(ids)) for j, c in enumerate(cols)}
+            new.append(pd.DataFrame({"kind": kind, "id": ids, **sums}))
+        return pd.concat(new)
+
+    schema = ", ".join(["kind string", "id long", *[f"{c} double" for c in cols]])
+    counts = of_docs.unionByName(of_terms)
+    return dealt.edges.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(expect, schema)
+
+
+def _step(dealt: DealtEdges, docs: DataFrame, terms: DataFrame, settings: dict) -> DataFrame:
+    cols = _topic_cols(settings["k"])
+    return _shares(dealt, docs, terms, settings).groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in cols])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -211,14 +252,14 @@ def resume(spark: SparkSession, state_dir: str, stop_after: int | None = None) -
 
 
 def _run(spark, state_dir, edges, docs, terms, start, settings, stop_after) -> EmTopicModel:
-    k, max_iter = settings["k"], settings["max_iter"]
-    interval = settings["checkpoint_interval"]
-    hot = hot_keys(edges, "term_id")
-    for it in range(start + 1, max_iter + 1):
-        state = _step(edges, docs, terms, k, settings["alpha"], settings["eta"], settings["vocab_size"], hot)
-        docs, terms = _write_state(state, f"{state_dir}/iter={it}")
-        if it % interval == 0 or it == max_iter:
-            _write_text(spark, f"{state_dir}/latest", str(it))
-        if stop_after is not None and it >= stop_after and it < max_iter:
-            raise Interrupted(f"stopped after iteration {it}")
+    k, max_iter, interval = settings["k"], settings["max_iter"], settings["checkpoint_interval"]
+    with closing(DealtEdges.deal(edges)) as dealt:
+        for it in range(start + 1, max_iter + 1):
+            docs, terms = _write_state(_step(dealt, docs, terms, settings), f"{state_dir}/iter={it}")
+            if it % interval == 0 or it == max_iter:
+                _write_text(spark, f"{state_dir}/latest", str(it))
+            if it - 1 > start and (it - 1) % interval:
+                drop_folder(spark, f"{state_dir}/iter={it - 1}")
+            if stop_after is not None and it >= stop_after and it < max_iter:
+                raise Interrupted(f"stopped after iteration {it}")
     return EmTopicModel(k, settings["alpha"], settings["eta"], max_iter, settings["vocab_size"], docs, terms)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clustra.operators.skew import hot_keys, split_join
-from clustra.session import work_dir, write_table
+from clustra.session import keep_dealt, work_dir, write_table
 
 DEGREE_FLOOR = 1e-4
 ISSUES = [
@@ -188,6 +188,37 @@ def vertex_strength(aff: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class DealtMatrix:
+    """A sparse matrix (u, v, w), kept in memory the way that a product with a vector needs it.
+
+    Columns of hot vertices, a bounded list, lie where they were; a product joins them to a
+    broadcast of their few vector entries. All others are dealt by column once, so that a
+    product shuffles the vector to them and never the matrix.
+    """
+
+    hot: list
+    hot_columns: DataFrame
+    others: DataFrame
+
+    @classmethod
+    def deal(cls, matrix: DataFrame, hot: list) -> DealtMatrix:
+        is_hot = F.col("v").isin(hot)
+        return cls(hot, matrix.filter(is_hot).persist(StorageLevel.MEMORY_AND_DISK), keep_dealt(matrix.filter(~is_hot), "v"))
+
+    def terms(self, vector: DataFrame) -> DataFrame:
+        """(v, x): the addends of the product with a vector (v, x), by row of the matrix."""
+        is_hot = F.col("v").isin(self.hot)
+        joined = self.others.join(vector.filter(~is_hot), "v")
+        if self.hot:
+            joined = joined.unionByName(self.hot_columns.join(F.broadcast(vector.filter(is_hot)), "v"))
+        return joined.select(F.col("u").alias("v"), (F.col("w") * F.col("x")).alias("x"))
+
+    def close(self) -> None:
+        self.hot_columns.unpersist()
+        self.others.unpersist()
+
+
 def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFrame]:
     """The vectors of degree-started power iteration, from the start vector on, without end.
 
@@ -195,33 +226,25 @@ def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFra
     and rescales to a unit 1-norm. Every vector is a table (v, x, before) of the vertex,
     its value and its value one step earlier.
 
-    W is written once, split by column into hot vertices (a bounded list) and the rest.
-    Each step joins the hot columns against a broadcast of their few vector entries and
-    the others by shuffle, then sums per row. Each step's vector is written to the
-    shared checkpoint folder, so plans stay one step deep and a lost executor costs at
-    most one step.
+    W is written once and dealt by column. Each step's vector is written to the shared
+    checkpoint folder, so plans stay one step deep and a lost executor costs at most one
+    step and its part of the matrix, which is read again.
     """
     spark = aff.sparkSession
     base = work_dir(spark, "power_iteration")
     sym = symmetric(aff)
     degree = write_table(sym.groupBy("u").agg(F.sum("w").alias("d")), f"{base}/degree")
     hot = hot_keys(sym, "v")  # the pair list is symmetric: hot rows and hot columns agree
-    matrix = split_join(sym, degree, "u", hot).select(
-        "u", "v", (F.col("w") / F.greatest(F.col("d"), F.lit(floor))).alias("w"),
-        F.col("v").isin(hot).alias("hot"),
+    weights = split_join(sym, degree, "u", hot).select(
+        "u", "v", (F.col("w") / F.greatest(F.col("d"), F.lit(floor))).alias("w")
     )
-    matrix = write_table(matrix, f"{base}/matrix").persist(StorageLevel.MEMORY_AND_DISK)
-    is_hot = F.col("v").isin(hot)
     total = degree.agg(F.sum("d")).first()[0] or 1.0
     vector = degree.select(F.col("u").alias("v"), (F.col("d") / total).alias("x"), F.lit(0.0).alias("before"))
-    try:
+    with closing(DealtMatrix.deal(write_table(weights, f"{base}/matrix"), hot)) as matrix:
         for step in count(1):
             yield vector
             current = vector.select("v", "x")
-            parts = matrix.filter("hot").join(F.broadcast(current.filter(is_hot)), "v").unionByName(
-                matrix.filter("not hot").join(current.filter(~is_hot), "v")
-            )
-            terms = parts.select(F.col("u").alias("v"), (F.col("w") * F.col("x")).alias("x"), F.lit(0.0).alias("before"))
+            terms = matrix.terms(current).withColumn("before", F.lit(0.0))
             terms = terms.unionByName(current.select("v", F.lit(0.0).alias("x"), F.col("x").alias("before")))
             norm = Observation()
             product = terms.groupBy("v").agg(F.sum("x").alias("x"), F.sum("before").alias("before"))
@@ -229,8 +252,6 @@ def power_steps(aff: DataFrame, floor: float = DEGREE_FLOOR) -> Iterator[DataFra
             product.observe(norm, F.sum("x").alias("norm")).write.parquet(path)
             written = spark.read.schema(product.schema).parquet(path)
             vector = written.withColumn("x", F.col("x") / F.lit(norm.get["norm"] or 1.0))
-    finally:
-        matrix.unpersist()
 
 
 def power_iteration(aff: DataFrame, steps: int = 20, floor: float = DEGREE_FLOOR) -> DataFrame:

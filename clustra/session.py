@@ -63,6 +63,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions this session shuffles, to deal data once in the way that later joins want it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def keep_dealt(df: DataFrame, column: str) -> DataFrame:
+    """Deal rows by a column and keep them so, for joins and groups by that column that come again and again.
+
+    Rows that do not fit in memory go to disk. The table is filled at once, as only then do
+    later plans know how it is dealt and leave it in place.
+    """
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), column).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt.count()
+    return dealt
+
+
+def drop_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written and no longer needs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread_for_fit(df: DataFrame) -> DataFrame:
     """The input of an iterative fit in at least as many partitions as there are cores.
 

@@ -130,3 +130,37 @@ def test_hot_keys_are_bounded_and_find_the_hub(spark):
     assert set(hot) == {0, 1, 2, 3, 4, 5}
     weighted = spark.createDataFrame([(1, 5.0), (2, 1.0), (3, 94.0)], "k long, w double")
     assert hot_keys(weighted, "k", max_keys=4, weight="w") == [3]  # bar: 100 / 4 = 25
+
+
+def exchanges_above_cached(df):
+    """Shuffles between each cached table that a plan reads and the join or group above it."""
+    found, path = [], []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        text = line.lstrip(" :+-*()0123456789")
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [(d, t) for d, t in path if d < depth] + [(depth, text)]
+        if text.startswith("InMemoryTableScan"):
+            near = []
+            for _, above in reversed(path[:-1]):
+                if "Join" in above or "CoGroup" in above or "Aggregate" in above:
+                    break
+                near.append(above)
+            found.append(sum("Exchange" in above for above in near))
+        if text.startswith("InMemoryRelation"):
+            path.append((depth, "Aggregate"))  # below it is how the cached table was made
+    return found
+
+
+def test_steps_shuffle_the_vector_only(spark):
+    matrix = spark.range(400).selectExpr("id % 20 as u", "id % 19 as v", "1.0D as w")
+    vector = spark.range(20).selectExpr("id as v", "0.5D as x")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = graph.DealtMatrix.deal(matrix, [3])
+        terms = dealt.terms(vector)
+        assert exchanges_above_cached(terms) == [0, 0]
+        assert terms.count() == 400
+        dealt.close()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -138,3 +138,33 @@ def test_resumed_fit_equals_uninterrupted_fit(spark, scratch):
         assert math.isclose(sum(v for (t, topic), v in a.items() if topic == j), 1.0, rel_tol=1e-9)
     tops = {r["topic"]: set(r["term_ids"]) for r in resumed.top_terms(4).collect()}
     assert {frozenset(v) for v in tops.values()} == {frozenset(range(4)), frozenset(range(4, 8))}
+
+
+def test_em_steps_shuffle_counts_only(spark, scratch):
+    from clustra.operators import em_topics
+    from test_graph import exchanges_above_cached
+
+    edges = spark.range(300).selectExpr("id % 30 as doc_id", "cast(id % 11 as int) as term_id", "1.0D as n").distinct()
+    docs, terms = em_topics._write_state(em_topics._initial_state(edges, 2, 1), f"{scratch}/iter=0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = em_topics.DealtEdges.deal(edges)
+        shares = em_topics._shares(dealt, docs, terms, dict(k=2, alpha=2.0, eta=1.1, vocab_size=11))
+        above = exchanges_above_cached(shares)
+        assert above[0] == 0 and len(above) >= 2  # the edges stay; the places meet the counts, which then travel
+        kept = shares.groupBy("kind").agg(F.sum(F.col("t0") + F.col("t1"))).collect()
+        assert all(math.isclose(total, edges.count()) for _, total in kept) and len(kept) == 2
+        dealt.close()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_em_states_between_resume_points_go(spark, scratch):
+    import os
+
+    from clustra.operators import em_topics
+
+    edges = spark.range(60).selectExpr("id % 10 as doc_id", "cast(id % 7 as int) as term_id", "1.0D as n").distinct()
+    em_topics.fit(edges, 7, f"{scratch}/fit", k=2, max_iter=7, checkpoint_interval=3)
+    assert sorted(d for d in os.listdir(f"{scratch}/fit") if d.startswith("iter")) == ["iter=0", "iter=3", "iter=6", "iter=7"]
