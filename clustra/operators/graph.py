@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from clustra.operators.numbering import number_rows
 from clustra.operators.skew import hot_keys, split_join
 from clustra.session import keep_dealt, work_dir, write_table
 
 DEGREE_FLOOR = 1e-4
+MEMBERS_PER_BLOCK = 100_000
 ISSUES = [
     "repeated_row",
     "self_loop",
@@ -300,25 +302,31 @@ def pic_assign(aff: DataFrame, k: int = 5, max_iter: int = 20, init_mode: str =
     return out.select(F.col("id").alias("vertex"), F.col("cluster").cast("int").alias("cluster"))
 
 
-def member_lists(assignments: DataFrame) -> DataFrame:
-    """(cluster, n_members, members): ids as decimal text in numeric order, comma-joined.
+def member_blocks(assignments: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
+    """(cluster, block, n_members, members): each cluster's ids in ascending order, in consecutive blocks.
 
-    Lists are built in two levels — first per block of nearby ids, then per cluster —
-    so sorting and formatting are spread over many tasks; only the final string of
-    each cluster is assembled in one place.
+    The vertices are numbered by cluster and id, and every ``block_size`` numbers are a
+    block, so no block has more members, whatever the ids are. ``members`` is decimal text
+    joined by commas.
     """
-    block = F.shiftright("vertex", 40)
-    blocks = assignments.groupBy("cluster", block.alias("block")).agg(
-        F.count("*").alias("n"),
-        F.array_join(F.transform(F.sort_array(F.collect_list("vertex")), lambda v: v.cast("string")), ",").alias(
-            "ids"
-        ),
+    numbered = number_rows(assignments.select("cluster", "vertex"), [F.col("cluster"), F.col("vertex")], "place")
+    ids = F.transform(F.sort_array(F.collect_list("vertex")), lambda v: v.cast("string"))
+    return numbered.groupBy("cluster", F.floor(F.col("place") / block_size).alias("block")).agg(
+        F.count("*").alias("n_members"), F.array_join(ids, ",").alias("members")
     )
-    return blocks.groupBy("cluster").agg(
-        F.sum("n").cast("bigint").alias("n_members"),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("block", "ids"))), lambda s: s["ids"]), ","
-        ).alias("members"),
+
+
+def member_lists(assignments: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
+    """(cluster, n_members, members): ids as decimal text in numeric order, comma-joined.
+
+    Blocks of bounded size are sorted and formatted in many tasks; only a cluster's final
+    string is put together in one place. Where that would be too long, ``member_blocks`` is
+    the form to use.
+    """
+    blocks = F.sort_array(F.collect_list(F.struct("block", "members")))
+    return member_blocks(assignments, block_size).groupBy("cluster").agg(
+        F.sum("n_members").cast("bigint").alias("n_members"),
+        F.array_join(F.transform(blocks, lambda b: b["members"]), ",").alias("members"),
     )
 
 

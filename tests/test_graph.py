@@ -99,6 +99,15 @@ def test_member_lists_are_in_numeric_order(spark):
     assert got[0] == (5, f"-3,9,10,100,{2**40 + 1}") and got[1] == (1, "7")
 
 
+@pytest.mark.parametrize("spread", [1, 2**45])
+def test_member_blocks_are_bounded(spark, spread):
+    df = spark.range(1000).selectExpr(f"(id - 500) * {spread} as vertex", "cast(id % 3 as int) as cluster")
+    blocks = graph.member_blocks(df, 50).collect()
+    assert max(b["n_members"] for b in blocks) <= 50 and len(blocks) <= 1000 / 50 + 3
+    lists = {r["cluster"]: r["members"] for r in graph.member_lists(df, 50).collect()}
+    assert lists == {c: ",".join(str((i - 500) * spread) for i in range(c, 1000, 3)) for c in range(3)}
+
+
 def test_cluster_quality(spark):
     aff = _cliques(spark)
     assigned = spark.createDataFrame([(v, 0 if v < 3 else 1) for v in range(8)], "vertex long, cluster int")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from clustra.sources.lines import parse_edge_lines, parse_libsvm_lines, parse_point_lines
 from clustra.sources.text_files import read_text_lines
 
@@ -76,6 +78,25 @@ def test_read_text_lines_round_trip(spark, scratch):
     assert got == want
 
 
+def test_text_is_not_stored_while_lines_are_numbered(spark, scratch):
+    from clustra.sources.text_files import read_text_lines
+
+    with open(os.path.join(scratch, "a.txt"), "w") as handle:
+        handle.write("".join(f"{i}\n" for i in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = read_text_lines(spark, scratch)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryRelation" not in plan and "Exchange hashpartitioning" not in plan and "ExistingRDD" not in plan
+        assert lines.rdd.getNumPartitions() > 2 and lines.filter("line_no != line + 1").isEmpty()
+        later = read_text_lines(spark, scratch)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        with pytest.raises(Exception, match="not split as they were"):
+            later.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_folder_readers(spark, scratch):
     from clustra.sources.files import read_edges, read_libsvm, read_points
 
