@@ -8,17 +8,18 @@ no UDF and no join. Centers are model-sized: k rows of d numbers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from clustra.functions.vectors import all_squared_distances, has_length_finite, nearest_center
+from clustra.functions.vectors import all_squared_distances, has_length_finite, nearest_center, squared_distance
+from clustra.operators.many_kmeans import fit_every_k
 from clustra.session import spread_for_fit
 
 VECTOR_COL = "_vector"
@@ -125,6 +126,40 @@ def assign_by_tree(points: DataFrame, model: CenterModel, features: str = "featu
     )
 
 
+def split_tree(points: DataFrame, model: CenterModel, path: str, features: str = "features") -> DataFrame:
+    """The splits behind a bisecting fit: one row per node, from the root to the leaves.
+
+    (node, parent, leaf, center, size, cost, height): ``leaf`` is the leaf's cluster number,
+    null for a node that was split; ``size`` and ``cost`` are of the points that come by on
+    their way down the tree, by their distance to the node's center; ``height`` is the
+    larger distance to a child's center. The model is saved under ``path``, which is where
+    its inner nodes can be read.
+    """
+    spark = points.sparkSession
+    saved = spark.read.parquet(f"{save_model(model, path)}/data/data")
+    nodes = {
+        r["index"]: r for r in saved.select("index", vector_to_array("center").alias("center"), "children").collect()
+    }
+    parents = {child: node for node, r in nodes.items() for child in r["children"]}
+    costs = [F.sum(squared_distance(F.col(features), r["center"])) for r in nodes.values()]
+    by_leaf = assign_by_tree(points, model, features).groupBy("cluster").agg(F.count("*").alias("n"), F.array(*costs).alias("costs"))
+    size, cost = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0.0)
+    place = {node: i for i, node in enumerate(nodes)}
+    for row in by_leaf.collect():
+        node = row["cluster"]
+        while node is not None:
+            size[node] += row["n"]
+            cost[node] += row["costs"][place[node]]
+            node = parents.get(node)
+    rows = []
+    for node, r in nodes.items():
+        height = max((math.dist(r["center"], nodes[child]["center"]) for child in r["children"]), default=0.0)
+        leaf = None if r["children"] else node
+        rows.append((node, parents.get(node), leaf, r["center"], size[node], cost[node], height))
+    schema = "node int, parent int, leaf int, center array<double>, size bigint, cost double, height double"
+    return spark.createDataFrame(rows, schema)
+
+
 def cluster_stats(assigned: DataFrame) -> DataFrame:
     """Per cluster: number of points and summed squared distance (the cluster's cost)."""
     return assigned.groupBy("cluster").agg(
@@ -163,30 +198,10 @@ def cost_by_k(
     seed: int = 1,
     features: str = "features",
 ) -> DataFrame:
-    """Fit k-means for every k; report cost, number of centers and smallest cluster.
-
-    The points are persisted once and shared by all fits; each fit's summary is one
-    grouped aggregation with at most k result rows.
-    """
-    spark = points.sparkSession
-    points = spread_for_fit(points.select(features)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        for k in ks:
-            fit = kmeans_fit(points, k=k, max_iter=max_iter, seed=seed, features=features)
-            cluster, d2 = nearest_center(F.col(features), fit.centers)
-            per_cluster = (
-                points.select(cluster.alias("cluster"), d2.alias("d2"))
-                .groupBy("cluster")
-                .agg(F.count("*").alias("n"), F.sum("d2").alias("cost"))
-                .collect()
-            )
-            cost = float(sum(r["cost"] for r in per_cluster))
-            smallest = int(min(r["n"] for r in per_cluster)) if per_cluster else 0
-            rows.append((int(k), cost, len(fit.centers), smallest))
-    finally:
-        points.unpersist()
-    return spark.createDataFrame(rows, "k int, cost double, clusters int, smallest bigint")
+    """Fit k-means for every k together; report cost, number of centers and smallest cluster."""
+    fits = fit_every_k(points, ks, max_iter=max_iter, seed=seed, features=features)
+    rows = [(fit.k, fit.cost, len(fit.centers), min(fit.sizes, default=0)) for fit in fits]
+    return points.sparkSession.createDataFrame(rows, "k int, cost double, clusters int, smallest bigint")
 
 
 def labeling_quality(labeled: DataFrame, label: str, features: str = "features") -> tuple[int, int, float | None]:
@@ -231,7 +246,7 @@ def update_centers(current: list[RunningCenter], points: DataFrame, features: st
 
 
 def save_model(model: CenterModel, path: str) -> str:
-    """Store a fitted k-means model so a later job can score with it."""
+    """Store a fitted model so that a later job can use it."""
     model.model.write().overwrite().save(path)
     return path
 

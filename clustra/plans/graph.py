@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clustra.operators import graph
 from clustra.operators.centroids import cluster_values
 from clustra.operators.components import parts_by_strength
+from clustra.operators.levels import value_levels
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
 from clustra.sources.lines import Parsed, parse_edge_lines, write_parsed
@@ -172,9 +173,21 @@ def pic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.member_lists(assigned).select("cluster", "members")
 
 
+def _node_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Rows sharing a node_id are copies: a distinct over the used columns keeps one.
+    return read_table(spark, tables_dir, "node_values").select("node_id", "value").distinct()
+
+
+def node_value_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best division of the vertex values into one to ten levels, and what each costs.
+
+    Shows how many levels the values have, and how far ``node_value_clusters`` is from the best.
+    """
+    return value_levels(_node_values(spark, tables_dir), max_k=10)
+
+
 def node_value_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices grouped by their scalar value with one-dimensional 5-means (seed 0)."""
-    # Rows sharing a node_id are copies: a distinct over the used columns keeps one.
-    values = read_table(spark, tables_dir, "node_values").select("node_id", "value").distinct()
+    values = _node_values(spark, tables_dir)
     usable = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     return cluster_values(usable, k=5, seed=0, max_iter=20).select("node_id", "value", "cluster")

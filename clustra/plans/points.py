@@ -214,6 +214,12 @@ def bisecting_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bisecting_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which group was split into which on the way to the leaves, and what each split gains."""
+    fit = _bisecting(spark, tables_dir)
+    return centroids.split_tree(_points(spark, tables_dir), fit, work_dir(spark, "bisecting_tree"))
+
+
 def bisecting_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf reached by each point when descending the bisecting split tree."""
     return _bisecting_assigned(spark, tables_dir).select("file", "line_no", "cluster", "distance")
