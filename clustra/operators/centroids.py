@@ -39,10 +39,10 @@ class CenterModel:
         return spark.createDataFrame(rows, "cluster int, center array<double>")
 
 
-def _with_vector(points: DataFrame, features: str) -> DataFrame:
-    if points.storageLevel.useMemory or points.storageLevel.useDisk:
-        return points.select(array_to_vector(F.col(features)).alias(VECTOR_COL))
-    return spread_for_fit(points).select(array_to_vector(F.col(features)).alias(VECTOR_COL))
+def _with_vector(points: DataFrame, features: str, weight: str | None) -> DataFrame:
+    cached = points.storageLevel.useMemory or points.storageLevel.useDisk
+    spread = points if cached else spread_for_fit(points)
+    return spread.select(array_to_vector(F.col(features)).alias(VECTOR_COL), *([weight] if weight else []))
 
 
 def kmeans_fit(
@@ -52,15 +52,18 @@ def kmeans_fit(
     seed: int = 1,
     features: str = "features",
     init_mode: str = "k-means||",
+    weight: str | None = None,
 ) -> CenterModel:
     """Euclidean k-means; the parsed points stay persisted for the whole fit.
 
     When ``points`` is not cached, MLlib persists its own copy of the vectors for the
     duration of the fit (cheaper than caching the DataFrame); a caller that fits
-    several models on the same points persists them once and shares them.
+    several models on the same points persists them once and shares them. A point counts
+    as often as its ``weight`` says.
     """
-    data = _with_vector(points, features)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol=VECTOR_COL).fit(data)
+    data = _with_vector(points, features, weight)
+    settings = {"weightCol": weight} if weight else {}
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol=VECTOR_COL, **settings).fit(data)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     return CenterModel(centers, model, model.summary.numIter if model.hasSummary else None)
 
@@ -72,14 +75,17 @@ def bisecting_fit(
     max_iter: int = 20,
     min_divisible: float = 1.0,
     features: str = "features",
+    weight: str | None = None,
 ) -> CenterModel:
     """Top-down bisecting k-means with at most ``k`` leaves (fewer is a valid outcome).
 
-    MLlib persists the vectors for the duration of the fit.
+    MLlib persists the vectors for the duration of the fit. A point counts as often as its
+    ``weight`` says.
     """
-    data = _with_vector(points, features)
+    data = _with_vector(points, features, weight)
+    settings = {"weightCol": weight} if weight else {}
     model = BisectingKMeans(
-        k=k, seed=seed, maxIter=max_iter, minDivisibleClusterSize=min_divisible, featuresCol=VECTOR_COL
+        k=k, seed=seed, maxIter=max_iter, minDivisibleClusterSize=min_divisible, featuresCol=VECTOR_COL, **settings
     ).fit(data)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     return CenterModel(centers, model)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clustra.functions.vectors import has_length_finite
 from clustra.operators import centroids, mixture
 from clustra.operators.merge import latest_per_key
+from clustra.operators.stability import Method, refit_agreement
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
 from clustra.sources.lines import Parsed, parse_point_lines, write_parsed
@@ -357,3 +358,25 @@ def compare_methods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = write_table(labeled.drop("probability"), work_dir(spark, "compare_methods_job"))
     rows = [(method, *centroids.labeling_quality(labels, method)) for method in ("kmeans", "bisecting", "gmm")]
     return spark.createDataFrame(rows, "method string, clusters int, largest bigint, silhouette double")
+
+
+def group_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each method finds its groups again when it is refitted on resampled points.
+
+    Ten rounds for k-means, bisecting k-means and the mixture, all on the same draws. Groups
+    with a low agreement are an accident of the data at hand and nothing to build on.
+    """
+    methods = {
+        "kmeans": Method(
+            lambda drawn, weight: centroids.kmeans_fit(drawn, weight=weight, **KMEANS),
+            lambda rows, fit: centroids.assign_nearest(rows, fit.centers),
+        ),
+        "bisecting": Method(
+            lambda drawn, weight: centroids.bisecting_fit(drawn, weight=weight, **BISECTING), centroids.assign_by_tree
+        ),
+        "gmm": Method(lambda drawn, weight: mixture.gmm_fit(drawn, weight=weight, **MIXTURE), mixture.soft_assign),
+    }
+    models = {"kmeans": _kmeans(spark, tables_dir), "bisecting": _bisecting(spark, tables_dir), "gmm": _mixture(spark, tables_dir)}
+    return refit_agreement(
+        _points(spark, tables_dir), ["file", "line_no"], methods, models, work_dir(spark, "group_stability_job")
+    )
