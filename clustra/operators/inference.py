@@ -81,7 +81,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - shift
 
 
-def _infer(counts: np.ndarray, log_beta: np.ndarray, sizes: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+def infer_documents(counts: np.ndarray, log_beta: np.ndarray, sizes: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Topic counts and likelihood bound of documents whose ``sizes`` terms lie one after another."""
     k = log_beta.shape[1]
     starts = np.cumsum(sizes) - sizes
@@ -117,7 +117,7 @@ def _score_batches(
             flat = entries.flatten()
             weights = np.column_stack([flat.field(f"t{j}").to_numpy() for j in range(len(totals))])
             sizes = entries.value_lengths().to_numpy()
-            gamma, bound = _infer(flat.field("tf").to_numpy(), digamma(weights) - log_totals, sizes, alpha)
+            gamma, bound = infer_documents(flat.field("tf").to_numpy(), digamma(weights) - log_totals, sizes, alpha)
             mix = gamma / gamma.sum(axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(list(mix)), pa.array(bound)], ["doc_id", "topic_distribution", "bound"]

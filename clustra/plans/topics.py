@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from clustra.functions.tokens import LOOSE, STRICT, loose_tokens
 from clustra.operators import em_topics, topics
 from clustra.operators.inference import TopicTable, score_documents, topics_bound, write_topics
+from clustra.operators.online_topics import learn_in_turn
 from clustra.operators.vocabulary import (
     count_vectors, doc_term_counts, read_counts, read_vectors, term_counts, vector_entries, write_vectors,
 )
@@ -43,6 +44,8 @@ MAX_ITER = 50
 CHECKPOINT_EVERY = 5
 # A Monday: documents loaded before it train the model that the later weeks are held against.
 NEW_DOCS_FROM = datetime(2026, 11, 2, tzinfo=timezone.utc)
+# A Monday: documents loaded from then on are learned by no model that is compared on them.
+HELD_OUT_FROM = datetime(2026, 11, 23, tzinfo=timezone.utc)
 EARLIER = "earlier"
 
 
@@ -183,56 +186,120 @@ def lda_loose_resumed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(F.broadcast(counterparts), "topic")
 
 
+@dataclass
+class CorpusByWeek:
+    """The corpus as it was loaded, and the loose model of its earlier documents.
+
+    ``tokens`` and ``terms`` (all terms seen earlier; those outside the vocabulary without an
+    id) are stored by period: ``EARLIER``, or the Monday of a later UTC week.
+    """
+
+    tokens: DataFrame
+    terms: DataFrame
+    fit: FittedTopics
+
+    def known(self) -> DataFrame:
+        """(doc_id, term_id, tf, period) of the terms in the vocabulary."""
+        return self.terms.filter(F.col("term_id").isNotNull())
+
+
+def corpus_by_week(spark: SparkSession, tables_dir: str) -> CorpusByWeek:
+    """Vocabulary and loose model of the documents loaded before ``NEW_DOCS_FROM``, with all later ones beside them."""
+
+    def build() -> CorpusByWeek:
+        out_dir = work_dir(spark, "corpus_by_week")
+        week = F.floor((F.unix_seconds("loaded_at") - int(NEW_DOCS_FROM.timestamp())) / (7 * 86400)).cast("int")
+        monday = F.date_add(F.lit(NEW_DOCS_FROM.date()), week * 7).cast("string")
+        period = F.when(week < 0, EARLIER).otherwise(monday).alias("period")
+        docs = text.documents(spark, tables_dir, ["doc_id", "text", "loaded_at"])
+        tokens = _write_by_period(docs.select("doc_id", period, loose_tokens("text").alias("tokens")), f"{out_dir}/tokens")
+        earlier = tokens.filter(F.col("period") == EARLIER)
+        seen = write_table(term_counts(earlier), f"{out_dir}/earlier_terms")
+        vocab = text.write_vocabulary(
+            write_table(text.without_stop_terms(spark, tables_dir, LOOSE, seen), f"{out_dir}/term_counts"),
+            text.DROP_TOP[LOOSE],
+        )
+        # Terms seen earlier but dropped from the vocabulary keep a null id.
+        ids = seen.select("term").join(vocab.table.select("term", "term_id"), "term", "left")
+        tf = doc_term_counts(tokens, ids, vocab.hot).join(tokens.select("doc_id", "period"), "doc_id")
+        terms = _write_by_period(tf, f"{out_dir}/doc_terms")
+        of_earlier = terms.filter((F.col("period") == EARLIER) & F.col("term_id").isNotNull())
+        write_vectors(count_vectors(earlier, of_earlier, vocab.size), f"{out_dir}/vectors")
+        fit = fit_topics(spark, read_vectors(spark, f"{out_dir}/vectors"), vocab, LOOSE)
+        return CorpusByWeek(tokens, terms, fit)
+
+    return memoized(spark, ("corpus_by_week", tables_dir), build)
+
+
+def _write_by_period(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows by period, so that whoever needs one period reads that one alone."""
+    rows.write.partitionBy("period").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def lda_new_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a model of the earlier documents fits those loaded later, week by week.
 
     Vocabulary and loose model come from documents loaded before ``NEW_DOCS_FROM``. One row
-    for these and one per later UTC week; a growing share of unseen tokens calls for a refit.
-    The perplexity bound holds a part for the topics themselves, which weighs more the fewer
-    tokens a period has: compare it between periods of similar size. Writes the topic mix of
-    every document with its period and its own part of the bound.
+    for these and one per later UTC week; a growing share of unseen tokens, or a growing
+    perplexity, calls for a refit. The perplexity is of the documents alone, without the
+    topics' own part of the bound, so periods of different size compare. Writes the topic mix
+    of every document with its period and its own part of the bound.
     """
-    out_dir = work_dir(spark, "lda_new_docs_job")
-    week = F.floor((F.unix_seconds("loaded_at") - int(NEW_DOCS_FROM.timestamp())) / (7 * 86400)).cast("int")
-    monday = F.date_add(F.lit(NEW_DOCS_FROM.date()), week * 7).cast("string")
-    docs = text.documents(spark, tables_dir, ["doc_id", "text", "loaded_at"])
-    tokens = write_table(
-        docs.select(
-            "doc_id", F.when(week < 0, EARLIER).otherwise(monday).alias("period"), loose_tokens("text").alias("tokens")
-        ),
-        f"{out_dir}/tokens",
-    )
-    earlier = tokens.filter(F.col("period") == EARLIER)
-    seen = write_table(term_counts(earlier), f"{out_dir}/earlier_terms")
-    vocab = text.write_vocabulary(
-        write_table(text.without_stop_terms(spark, tables_dir, LOOSE, seen), f"{out_dir}/term_counts"),
-        text.DROP_TOP[LOOSE],
-    )
-    # Terms seen earlier but dropped from the vocabulary keep a null id.
-    ids = seen.select("term").join(vocab.table.select("term", "term_id"), "term", "left")
-    tf = write_table(doc_term_counts(tokens, ids, vocab.hot), f"{out_dir}/doc_terms")
-    known = tf.filter(F.col("term_id").isNotNull())
-
-    write_vectors(count_vectors(earlier, known.join(earlier.select("doc_id"), "doc_id", "left_semi"), vocab.size), f"{out_dir}/vectors")
-    fit = fit_topics(spark, read_vectors(spark, f"{out_dir}/vectors"), vocab, LOOSE)
-    scored = score_documents(tokens, known, fit.topics, vocab.hot_ids())
-    per_doc = tf.groupBy("doc_id").agg(
+    corpus = corpus_by_week(spark, tables_dir)
+    scored = score_documents(corpus.tokens, corpus.known(), corpus.fit.topics, corpus.fit.vocab.hot_ids())
+    per_doc = corpus.terms.groupBy("doc_id").agg(
         F.sum("tf").alias("seen"), F.sum(F.when(F.col("term_id").isNotNull(), F.col("tf"))).alias("known")
     )
-    sizes = tokens.select("doc_id", "period", F.size("tokens").alias("tokens")).join(per_doc, "doc_id", "left")
-    mixes = write_table(sizes.join(scored, "doc_id"), f"{out_dir}/topic_mix")
+    sizes = corpus.tokens.select("doc_id", "period", F.size("tokens").alias("tokens")).join(per_doc, "doc_id", "left")
+    mixes = write_table(sizes.join(scored, "doc_id"), f"{work_dir(spark, 'lda_new_docs_job')}/topic_mix")
 
     n_known = F.coalesce(F.sum("known"), F.lit(0.0))
-    bound = F.sum("bound") + topics_bound(fit.topics)
     return mixes.groupBy("period").agg(
         F.count("*").alias("documents"),
         F.sum("tokens").cast("bigint").alias("tokens"),
         n_known.cast("bigint").alias("known"),
         (F.sum("tokens") - F.coalesce(F.sum("seen"), F.lit(0.0))).cast("bigint").alias("unseen"),
-        F.when(n_known > 0, -bound / n_known).alias("log_perplexity"),
+        F.when(n_known > 0, -F.sum("bound") / n_known).alias("log_perplexity"),
     )
 
 
+def lda_weekly_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the loose model keeps up when it learns each week's documents, against a full refit.
+
+    The model of the earlier documents learns the weeks before ``HELD_OUT_FROM`` one by one,
+    each from its own documents alone; 'refit' is fitted anew on all of them together. Every
+    model is then measured on the documents loaded since, which none has seen.
+    """
+    out_dir = work_dir(spark, "lda_weekly_update_job")
+    corpus = corpus_by_week(spark, tables_dir)
+    start, hot = corpus.fit.topics, corpus.fit.vocab.hot_ids()
+    later = F.col("period") >= HELD_OUT_FROM.date().isoformat()
+    held_out = (F.col("period") != EARLIER) & later
+    sizes = dict(corpus.tokens.filter(~held_out).groupBy("period").count().collect())
+    weeks = sorted(week for week in sizes if week != EARLIER)
+    known = corpus.known()
+    batches = [(week, known.filter(F.col("period") == week).drop("period")) for week in weeks]
+
+    learned = sizes.get(EARLIER, 0)
+    models = [("start", learned, start)]
+    for week, topics_then in learn_in_turn(start, batches, hot, f"{out_dir}/models"):
+        learned += sizes[week]
+        models.append((week, learned, topics_then))
+    seen = corpus.tokens.filter(~held_out)
+    write_vectors(count_vectors(seen, known.filter(~held_out), corpus.fit.vocab.size), f"{out_dir}/vectors")
+    refit = fit_topics(spark, read_vectors(spark, f"{out_dir}/vectors"), corpus.fit.vocab, LOOSE)
+    models.append(("refit", learned, refit.topics))
+
+    docs, terms = corpus.tokens.filter(held_out), known.filter(held_out)
+    tokens = int(terms.agg(F.sum("tf")).first()[0] or 0)
+    rows = []
+    for name, documents, model in models:
+        bound = score_documents(docs, terms, model, hot).agg(F.sum("bound")).first()[0]
+        rows.append((name, documents, tokens, -bound / tokens if tokens else None))
+    return spark.createDataFrame(rows, "model string, learned bigint, known bigint, log_perplexity double")
+
+
 # ---- strict preset --------------------------------------------------------------------------
 
 

@@ -63,6 +63,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this folder to its end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions this session shuffles, to deal data once in the way that later joins want it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
