@@ -14,16 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clustra.operators.skew import split_join
 from clustra.session import work_dir, write_table
 
 LEADING = 3
 PARTS = 4
-# Between two pieces: before a line feed, and after a sentence's end (not after "3." or "e.g.").
-CUT = r"""(?=\n)|(?<=[ 。！？])(?:(?<=[。！？])|(?<=[^\s.]{2}[.!?…]["'”’)]? ))"""
+# End of a sentence, with the space after it (not "3." or "e.g."). What most characters are not is asked first.
+SENTENCE_END = r"""[.!?…。！？](?:(?<=[。！？])|(?<=[^\s.]{2}[.!?…])["'”’)]? )"""
 # Characters of scripts that put no spaces between words: each is a token.
 UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
-# Stands for a dropped piece while a text is put together again; never a character, by Unicode's rules.
-GONE = "\uffff"
+# Stand for a dropped piece and for a cut while a text is worked on; never characters, by Unicode's rules.
+GONE, CUT = "\uffff", "\ufffe"
+# Leaves with at least this share of the recurring pieces are joined apart from the others.
+HOT_SHARE = 0.001
 
 
 def _with_leaves(lines: DataFrame, least_to_generalise: int) -> DataFrame:
@@ -40,9 +43,11 @@ def _with_leaves(lines: DataFrame, least_to_generalise: int) -> DataFrame:
     return hashed.withColumn("leaf", F.explode(leaves)).drop("head", *parts)
 
 
-def _pieces(text: Column) -> Column:
-    """The text in pieces that make it up again; the first piece of every line begins with a line feed."""
-    return F.split(F.concat(F.lit("\n"), text), CUT)
+def _with_cuts(text: Column) -> Column:
+    """The text behind a line feed, with ``CUT`` before every other line feed and after every sentence."""
+    sentences = F.regexp_replace(text, SENTENCE_END, "$0" + CUT)
+    lines = F.replace(sentences, F.lit("\n"), F.lit(CUT + "\n"))
+    return F.concat(F.lit("\n"), F.replace(lines, F.lit(CUT + CUT), F.lit(CUT)))
 
 
 def _without(text: Column, dropped: Column) -> Column:
@@ -52,9 +57,8 @@ def _without(text: Column, dropped: Column) -> Column:
     gaps = F.transform(at, lambda p, i: p - F.when(i == 0, -1).otherwise(F.get(at, i - 1)) - 1)
     flags = F.flatten(F.transform(gaps, lambda n: F.concat(F.array_repeat(F.lit(False), n), F.array(F.lit(True)))))
     mark = lambda piece: F.when(piece.startswith("\n"), "\n" + GONE).otherwise(GONE)
-    marked = F.array_join(F.zip_with(_pieces(text), flags, lambda piece, gone: F.when(gone, mark(piece)).otherwise(piece)), "")
-    # A few words between two dropped sentences are of the same passage.
-    return F.regexp_replace(marked, f"{GONE}[^\n{GONE}]{{1,30}}(?={GONE})", GONE)
+    pieces = F.split(_with_cuts(text), CUT)
+    return F.array_join(F.zip_with(pieces, flags, lambda piece, gone: F.when(gone, mark(piece)).otherwise(piece)), "")
 
 
 def drop_recurring_lines(
@@ -77,39 +81,51 @@ def drop_recurring_lines(
     (``min_chars_unspaced`` in scripts without spaces) go only if at least ``least_docs_if_short`` documents have them; sentences that short
     inside a longer line stay, as do lines without letters (brackets, rules) and what
     repeats only within one document. Rows equal in doc_id and text count as one document.
-    A null text stays null.
+    A null text stays null. A column already called ``into`` is replaced.
     """
-    row = {"_doc": F.col(doc_id), "_hash": F.xxhash64(text)}
+    base = work_dir(docs.sparkSession, "line_templates")
+    # Fields of a document are plain numbers from here on, which Spark groups without sorting.
     whole_line = lambda piece, after: piece.startswith("\n") & F.coalesce(after.startswith("\n"), F.lit(True))
-    pieces = docs.select(F.struct(*[c.alias(k) for k, c in row.items()]).alias("doc"), _pieces(F.col(text)).alias("all"))
+    plain = F.split(F.regexp_replace(_with_cuts(F.col(text)), "[0-9]+", "0"), CUT)
+    unspaced = F.col(text).rlike(UNSPACED)
+    pieces = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("hash"), plain.alias("all"), unspaced.alias("unspaced"))
     following = F.slice("all", F.lit(2), F.size("all"))
-    lines = pieces.select(
-        "doc", F.posexplode(F.zip_with("all", following, lambda p, q: F.struct(p.alias("piece"), whole_line(p, q).alias("whole"))))
-    ).select("doc", "pos", "col.whole", F.regexp_replace(F.btrim("col.piece", F.lit(" \n")), "[0-9]+", "0").alias("plain"))
-    cut = lines.withColumn("tokens", F.split(F.rtrim(F.regexp_replace("plain", f"({UNSPACED}) ?", "$1 ")), " "))
-    words = F.size(F.split("plain", " "))
-    enough = F.when(F.size("tokens") > words, min_chars_unspaced).otherwise(min_chars)
-    cut = cut.withColumn("short", (words < min_tokens) & (F.length("plain") < enough))
+    both = F.zip_with("all", following, lambda p, q: F.struct(F.btrim(p, F.lit(" \n")).alias("plain"), whole_line(p, q).alias("whole")))
+    lines = pieces.select("doc", "hash", "unspaced", F.posexplode(both)).select("doc", "hash", "unspaced", "pos", "col.*")
+    words = F.split("plain", " ")
+    apart = F.split(F.rtrim(F.regexp_replace("plain", f"({UNSPACED}) ?", "$1 ")), " ")
+    cut = lines.withColumn("words", F.size(words)).withColumn("tokens", F.when(F.col("unspaced"), apart).otherwise(words))
+    enough = F.when(F.size("tokens") > F.col("words"), min_chars_unspaced).otherwise(min_chars)
+    cut = cut.withColumn("short", (F.col("words") < min_tokens) & (F.length("plain") < enough))
     may_go = ~F.col("short") | (F.col("whole") & F.col("plain").rlike(r"\p{L}"))
     leaves = _with_leaves(cut.filter(may_go), least_to_generalise)
-    found = write_table(leaves.select("doc", "pos", "leaf", "short"), work_dir(docs.sparkSession, "line_leaves"))
-    ends = F.min("doc").alias("first"), F.max("doc").alias("last")
-    long_ones = found.filter("not short").groupBy("leaf").agg(*ends).filter("first < last")
-    in_docs = found.filter("short").select("leaf", "doc").distinct().groupBy("leaf").agg(*ends, F.count("*").alias("n"))
-    recurring = long_ones.unionByName(in_docs.filter(F.col("n") >= least_docs_if_short).drop("n"))
-    again = found.join(recurring.select("leaf", "first"), "leaf").filter(F.col("doc") > F.col("first"))
-    dropped = again.groupBy("doc").agg(F.collect_set("pos").alias("_dropped")).select("doc.*", "_dropped")
-
-    same = docs[doc_id].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    joined = docs.join(dropped, same, "left").drop("_doc", "_hash")
-    whole = F.col(text)
-    joined = joined.withColumn("_marked", F.when(F.col("_dropped").isNotNull(), _without(whole, F.col("_dropped"))))
-    lines_left = F.regexp_replace("_marked", f"\n{GONE}+(?=\n|\\z)", "")
+    found = write_table(leaves.select("doc", "hash", "pos", "leaf", "short"), f"{base}/leaves")
+
+    own = F.xxhash64("doc", "hash")
+    counts = F.count("*").alias("n"), F.min(own).alias("least"), F.max(own).alias("most")
+    long_ones = found.filter("not short").groupBy("leaf").agg(*counts).filter("least < most").select("leaf", "n")
+    short_ones = found.filter("short").select("leaf", "doc", "hash").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
+    recurring = long_ones.unionByName(short_ones.filter(F.col("n") >= least_docs_if_short))
+    recurring = write_table(recurring, f"{base}/recurring")
+    bar = HOT_SHARE * (recurring.agg(F.sum("n")).first()[0] or 0)
+    hot = [r.leaf for r in recurring.filter(F.col("n") > max(bar, 1_000)).select("leaf").collect()]  # at most 1 / HOT_SHARE
+    again = write_table(split_join(found.drop("short"), recurring.select("leaf"), "leaf", hot), f"{base}/again")
+    first = again.groupBy("leaf").agg(F.min(F.struct("doc", "hash")).alias("first"))
+    later = split_join(again, first, "leaf", hot).filter(F.struct("doc", "hash") > F.col("first"))
+    dropped = later.groupBy("doc", "hash").agg(F.collect_set("pos").alias("dropped"))
+
+    # A document's own columns stay in one, where no other name can clash with theirs.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    row, whole = F.col("row"), F.col("row")[text]
+    joined = rows.join(dropped, row[doc_id].eqNullSafe(F.col("doc")) & (F.xxhash64(whole) == F.col("hash")), "left")
+    joined = joined.select("row", F.when(F.col("dropped").isNotNull(), _without(whole, F.col("dropped"))).alias("marked"))
+    lines_left = F.regexp_replace("marked", f"\n{GONE}+(?=\n|\\z)", "")
     left = F.substr(F.regexp_replace(lines_left, f" *{GONE}+(?=\n|\\z)|{GONE}+", ""), F.lit(2))
-    joined = joined.withColumn("_left", F.when(F.col("_dropped").isNull(), whole).otherwise(left))
+    joined = joined.select("row", "marked", F.when(F.col("marked").isNull(), whole).otherwise(left).alias("left"))
     summary = F.struct(
         F.coalesce(F.size(F.split(whole, "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.regexp_count("_marked", F.lit(f"\n[^\n{GONE}]*+{GONE}")), F.lit(0)).alias("n_dropped"),
-        F.coalesce(F.try_divide(F.length("_left"), F.length(whole)), F.lit(1.0)).alias("share_left"),
+        F.coalesce(F.regexp_count("marked", F.lit(f"\n[^\n{GONE}]*+{GONE}")), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.try_divide(F.length("left"), F.length(whole)), F.lit(1.0)).alias("share_left"),
     )
-    return joined.withColumn(into, summary).withColumn(text, F.col("_left")).drop("_left", "_dropped", "_marked")
+    kept = [(F.col("left") if c == text else row[c]).alias(c) for c in docs.columns if c != into]
+    return joined.select(*kept, summary.alias(into))
