@@ -63,7 +63,6 @@ class Memory(dict):
             part = new[at : at + 20_000]
             self.update(zip(part, self.work(part)))
 
-
     def of_all(self, pieces: list[str]) -> list:
         """The values of ``pieces``, in order."""
         if len(self) > REMEMBERED:
@@ -88,6 +87,7 @@ def token_counts(path: str) -> Memory:
 LATIN_PIECES = re.compile(
     "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-\u024f]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa00-9²³¹¼½¾a-zªµºß-öø-\u024f]+"
 )
+BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
 # Ends every word in the merge table; UTF-8 never holds this byte.
 WORD_END = b"\xff"
 
@@ -103,8 +103,9 @@ class WordIds(dict):
     """Ids of each word as little-endian unsigned 32-bit numbers, for a tokenizer with word ends.
 
     Words are the parts of a lower-case text between spaces. The tokenizer's merges run
-    in tiktoken, several times as fast for single words; words with letters beyond Latin
-    and texts with a special token's string go to the tokenizer itself. Both give the same ids.
+    in tiktoken, several times as fast for single words. Words with letters beyond Latin, kept
+    as (word,) in their own case, and texts with a special token's string go to the tokenizer
+    itself. Both give the same ids.
     """
 
     def __init__(self, path: str):
@@ -129,15 +130,15 @@ class WordIds(dict):
         merges = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
         self.merge = merges._encode_single_piece
 
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "\u0250":
+    def __missing__(self, word: str | tuple[str]) -> bytes:
+        if isinstance(word, tuple):
+            ids = as_bytes(encode(self.path, list(word))[0])
+        else:
             pieces = LATIN_PIECES.findall(word)
             if len(pieces) == 1:
                 ids = b"".join(map(self.ids.__getitem__, self.merge(pieces[0].encode() + WORD_END)))
             else:
                 ids = b"".join(map(self.__getitem__, pieces))
-        else:
-            ids = as_bytes(encode(self.path, [word])[0])
         self[word] = ids
         return ids
 
@@ -146,7 +147,13 @@ class WordIds(dict):
             self.clear()
         if any(s in text for s in special_strings(self.path)) or "Σ" in text:  # its lower case depends on its place
             return as_bytes(encode(self.path, [text])[0])
-        return b"".join(map(self.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        text = text.replace("\n", " ")
+        lowered = text.lower()
+        words: Iterable = lowered.split(" ")
+        if not lowered.isascii() and BEYOND_LATIN.search(lowered):
+            # In lower case a word could turn into a special string, or its marks join its letters.
+            words = [(own,) if BEYOND_LATIN.search(low) else low for low, own in zip(words, text.split(" "))]
+        return b"".join(map(self.__getitem__, words))
 
 
 def as_bytes(ids: list[int]) -> bytes:

@@ -143,15 +143,16 @@ def top_inner_products(
     vectors' components after ``floor(scale * x)``; ties go to the smaller id. Fewer
     candidates than ``k`` give as many rows. Vectors that are null or hold a null or
     non-finite component take no part, nor do rows without an id; only vectors of equal
-    length are compared. Other columns are ignored.
+    length are compared. Of rows with one id, only that with the smallest vector counts. Other
+    columns are ignored.
     """
     spark = vectors.sparkSession
     chosen = vectors.filter(F.col(vec_id).isNotNull()).select(
         F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("v"), F.expr(is_query).alias("asks")
     )
-    points = write_table(
-        grid_vectors(chosen, "v", scale).withColumn("size", F.size("v")), work_dir(spark, "grid_vectors")
-    )
+    # A row that is there twice would take two places among the best.
+    single = grid_vectors(chosen, "v", scale).groupBy("id").agg(F.min("v").alias("v"), F.bool_or("asks").alias("asks"))
+    points = write_table(single.withColumn("size", F.size("v")), work_dir(spark, "grid_vectors"))
     n, asked = points.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(asked / block_rows))
 

@@ -194,6 +194,17 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack_documents(docs.limit(0)).isEmpty()
 
 
+def test_word_ids_equal_the_tokenizer():
+    rng = random.Random(8)
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    special = tokens.special_strings(path)
+    parts = [*special, *map(str.upper, special), *" \n\t'.,!0٣", "'S", "Word", "İ", "ß", "Å", "K", "Ⱥ", "Σ", "Ω", "α", "\u0345", "\u0301", "\u0307", "漢", "Жж", "한", "ก", "😀", "\xa0"]
+    words, tokenizer = tokens.word_ids(path), tokens.load_tokenizer(path)
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 8)))
+        assert words.of_text(text) == tokens.as_bytes(tokenizer.encode(text, add_special_tokens=False).ids), ascii(text)
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(3)
     lengths = [rng.randint(1, 50) for _ in range(500)]
@@ -227,6 +238,42 @@ def test_recurring_lines_stay_once(spark):
     assert text[1] == "Own words of a second document\nshort one" and text[3] == ""
 
 
+def plain_removal(texts):
+    """What is left of each text without the sentences that an earlier one has; ids are the positions. None is short."""
+    seen, left = {}, []
+    for i, text in enumerate(texts):
+        lines = []
+        for line in text.split("\n"):
+            kept = [s for s in re.split(r"(?<=[a-z]{2}\. )", line) if seen.setdefault(re.sub("[0-9]+", "0", s.strip()), i) == i]
+            if kept or not line:
+                gone_at_end = not line.endswith(kept[-1]) if kept else False
+                lines.append("".join(kept).rstrip(" ") if gone_at_end else "".join(kept))
+        left.append("\n".join(lines))
+    return left
+
+
+def test_removal_matches_a_search_of_every_sentence(spark):
+    rng = random.Random(12)
+    pool = [" ".join("".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(rng.randint(6, 12))) + f" {i} has it." for i in range(60)]
+    pool = [s.replace(f" {i} ", " of " + "hijklmnop"[i % 9] * (2 + i // 9) + " ") for i, s in enumerate(pool)]
+    texts = ["\n".join(" ".join(rng.sample(pool, rng.randint(1, 3))) for _ in range(rng.randint(1, 4))) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [got[i] for i in range(40)] == plain_removal(texts)
+
+
+def test_own_answers_between_shared_sentences_stay(spark):
+    asked, after = "Have you ever seen the old mill by the river?", "That is what they said when we asked them."
+    texts = [f"{asked} {answer} {after}" for answer in ("Yes, I do.", "No, never.", "Yes, I do.")]
+    docs = spark.createDataFrame([(i, t, 1, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, hash int, marked string, lines string")
+    got = line_templates.drop_recurring_lines(docs)
+    assert got.columns == ["doc_id", "text", "hash", "marked", "lines"]
+    rows = {r["doc_id"]: r for r in got.collect()}
+    assert [rows[i]["text"] for i in range(3)] == [texts[0], "No, never.", ""]
+    assert all((r["hash"], r["marked"]) == (1, "x") for r in rows.values())
+    assert line_templates.drop_recurring_lines(docs.limit(0)).isEmpty()
+
+
 def test_shared_passages_inside_lines_stay_once(spark):
     passage = "The old mill stands by the river. Yes, it does. Nobody has ground any corn there for years."
     texts = [
@@ -351,3 +398,13 @@ def test_every_labelled_language_is_learned(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     model = language_id.fit_languages(docs, F.lit(True), rows_here=0)
     assert all(model.predict(text)[0] == lang for lang, text in rows)
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rng = random.Random(9)
+    rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    often = spark.createDataFrame(rows + [rows[20]] * 2 + [rows[7]] * 30, once.schema)
+    best = [sorted(map(tuple, vector_search.top_inner_products(v, "vec_id % 20 = 0").collect())) for v in (once, often)]
+    assert best[0] == best[1] and len(best[0]) == 60
+    assert vector_search.top_inner_products(once.limit(0), "true").isEmpty()
