@@ -11,6 +11,9 @@ join with the vocabulary in which the k x n topic rows are the broadcast side.
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.ml.clustering import LDA, DistributedLDAModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +74,28 @@ def describe_topics(topics: TopicTable, max_terms: int) -> DataFrame:
     )
 
 
+def coherence(described: DataFrame, doc_terms: DataFrame) -> float | None:
+    """How often the top terms of a topic stand in the same documents: a mean over all pairs of them.
+
+    ``described`` holds (topic, term_ids) with the heaviest term first, ``doc_terms`` one row
+    (doc_id, term_id) per document and term. A pair gives the log of (documents with both
+    + 1) / (documents with the heavier term). None without pairs.
+    """
+    tops = [r["term_ids"] for r in described.select("term_ids").collect()]
+    pairs = [pair for terms in tops for pair in combinations(terms, 2)]
+    if not pairs:
+        return None
+    spark, wanted = doc_terms.sparkSession, sorted({term for pair in pairs for term in pair})
+    held = doc_terms.filter(F.col("term_id").isin(wanted)).select("doc_id", "term_id")
+    first = dict(held.groupBy("term_id").count().collect())
+    # A few pairs for each topic, whatever the corpus: only documents with both terms are counted.
+    asked = spark.createDataFrame(sorted(set(pairs)), "term_id int, other int")
+    with_other = held.join(F.broadcast(asked), "term_id").select("doc_id", "term_id", F.col("other"))
+    others = held.withColumnRenamed("term_id", "other")
+    both = {(a, b): n for a, b, n in with_other.join(others, ["doc_id", "other"]).groupBy("term_id", "other").count().collect()}
+    return sum(math.log((both.get((a, b), 0) + 1) / first[a]) for a, b in pairs) / len(pairs)
+
+
 def nearest_topics(weights: DataFrame, others: DataFrame, k: int) -> list[tuple[int, float]]:
     """For each topic of ``weights``, the topic of ``others`` that overlaps it most, and the overlap.
 

@@ -8,6 +8,8 @@ and the weights of a pair add up over both directions.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from clustra.operators import graph
 from clustra.operators.centroids import cluster_values
 from clustra.operators.components import parts_by_strength
 from clustra.operators.levels import value_levels
+from clustra.operators.stability import adjusted_rand
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
 from clustra.sources.lines import Parsed, parse_edge_lines, write_parsed
 
 PIC = dict(k=5, max_iter=20, init_mode="degree")
+OCTOBER, NOVEMBER = (int(datetime(2026, month, 1, tzinfo=timezone.utc).timestamp()) for month in (10, 11))
+# Name, first second and end of the periods whose groups are compared.
+PERIODS = [("2026-09", None, OCTOBER), ("2026-10", OCTOBER, NOVEMBER), ("2026-11", NOVEMBER, None)]
 
 
 def _similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +136,35 @@ def pic_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.cluster_quality(_assignments(spark, tables_dir), _affinity(spark, tables_dir))
 
 
+def graph_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the typed graph's groups of one month still hold in the next.
+
+    Groups the rows of each period by themselves and writes the assignments. One row per
+    period: vertices, those that entered and left since the period before, and the adjusted
+    Rand index of both groupings over the vertices in common. A low one says that old
+    assignments are of no use any more.
+    """
+    out_dir = work_dir(spark, "graph_drift_job")
+    seconds, rows, before = F.unix_seconds("recorded_at"), [], None
+    for name, begin, end in PERIODS:
+        within = (seconds >= begin if begin else F.lit(True)) & (seconds < end if end else F.lit(True))
+        edges = _similarities(spark, tables_dir).filter(within)
+        aff = write_table(graph.affinities(edges), f"{out_dir}/affinity/{name}")
+        positive = not aff.filter("affinity > 0").isEmpty()
+        found = graph.pic_assign(aff, **PIC) if positive else graph.vertex_strength(aff).select("vertex", F.lit(0).alias("cluster"))
+        now = write_table(found, f"{out_dir}/assignments/{name}")
+        vertices, entered, left, agreement = now.count(), None, None, None
+        if before is not None:
+            both = now.join(before.withColumnRenamed("cluster", "earlier"), "vertex").groupBy("earlier", "cluster").count()
+            pairs = {(a, b): n for a, b, n in both.collect()}
+            common = sum(pairs.values())
+            entered, left = vertices - common, rows[-1][1] - common
+            agreement = adjusted_rand(pairs) if common > 1 else None
+        rows.append((name, vertices, entered, left, agreement))
+        before = now
+    return spark.createDataFrame(rows, "period string, vertices bigint, entered bigint, left bigint, agreement double")
+
+
 def top_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty vertices with the largest total affinity."""
     strength = graph.vertex_strength(_affinity(spark, tables_dir))

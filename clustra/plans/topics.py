@@ -39,6 +39,7 @@ from clustra.sources.lines import parse_libsvm_lines, write_parsed
 
 TOPICS = {LOOSE: 6, STRICT: 2}
 SHOWN = {LOOSE: 6, STRICT: 5}
+TOPIC_COUNTS = [2, 4, 6, 8, 10]
 SEED = 1024
 MAX_ITER = 50
 CHECKPOINT_EVERY = 5
@@ -264,6 +265,29 @@ def lda_new_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lda_topic_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well models with 2 to 10 topics fit documents they have not seen, and how coherent their topics are.
+
+    Fitted on the earlier documents, measured on all later ones. Writes every fit's topics
+    with their top terms and weights.
+    """
+    out_dir = work_dir(spark, "lda_topic_count_job")
+    corpus = corpus_by_week(spark, tables_dir)
+    is_earlier, hot = F.col("period") == EARLIER, corpus.fit.vocab.hot_ids()
+    earlier, later = corpus.known().filter(is_earlier), corpus.known().filter(~is_earlier)
+    write_vectors(count_vectors(corpus.tokens.filter(is_earlier), earlier, corpus.fit.vocab.size), f"{out_dir}/vectors")
+    vectors = read_vectors(spark, f"{out_dir}/vectors")
+    tokens = later.agg(F.sum("tf")).first()[0]
+    rows = []
+    for k in TOPIC_COUNTS:
+        model = topics.lda_fit(vectors, k=k, max_iter=MAX_ITER, seed=SEED, checkpoint_interval=CHECKPOINT_EVERY)
+        table = write_topics(spark, model, f"{out_dir}/models/topics={k}")
+        described = write_table(topics.describe_topics(table, SHOWN[LOOSE]), f"{out_dir}/top_terms/topics={k}")
+        bound = score_documents(corpus.tokens.filter(~is_earlier), later, table, hot).agg(F.sum("bound")).first()[0]
+        rows.append((k, -bound / tokens if tokens else None, topics.coherence(described, earlier)))
+    return spark.createDataFrame(rows, "topics int, log_perplexity double, coherence double")
+
+
 def lda_weekly_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the loose model keeps up when it learns each week's documents, against a full refit.
 

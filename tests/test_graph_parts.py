@@ -81,3 +81,13 @@ def test_strict_normalization(spark, scratch):
     assert tuple(plans.graph_normalize_strict(spark, f"{scratch}/bad").first()) == (True, 7, 8, -0.25, 0)
     with pytest.raises(graph.NegativeWeightError, match="from 7 to 8 .* -0.25"):
         graph.require_no_negative_weight(spark.read.parquet(f"{scratch}/bad/similarities.parquet"))
+
+
+def test_groups_are_compared_month_by_month(spark, tiny):
+    from clustra.plans import graph as plans
+
+    rows = plans.graph_drift_job(spark, tiny).collect()
+    assert [r.period for r in rows] == ["2026-09", "2026-10", "2026-11"]
+    assert (rows[0].entered, rows[0].left, rows[0].agreement) == (None, None, None)
+    for before, now in zip(rows, rows[1:]):
+        assert now.vertices - now.entered + now.left == before.vertices and now.agreement <= 1

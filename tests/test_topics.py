@@ -168,3 +168,11 @@ def test_em_states_between_resume_points_go(spark, scratch):
     edges = spark.range(60).selectExpr("id % 10 as doc_id", "cast(id % 7 as int) as term_id", "1.0D as n").distinct()
     em_topics.fit(edges, 7, f"{scratch}/fit", k=2, max_iter=7, checkpoint_interval=3)
     assert sorted(d for d in os.listdir(f"{scratch}/fit") if d.startswith("iter")) == ["iter=0", "iter=3", "iter=6", "iter=7"]
+
+
+def test_coherence_counts_shared_documents(spark):
+    docs = spark.createDataFrame([(d, t) for d, ts in enumerate([[0, 1], [0, 1, 2], [0], [2, 3], [3]]) for t in ts], "doc_id long, term_id int")
+    tops = spark.createDataFrame([(0, [0, 1, 2]), (1, [3, 0])], "topic int, term_ids array<int>")
+    wanted = [3 / 3, 2 / 3, 2 / 2, 1 / 2]  # (documents with both + 1) / documents with the first
+    assert math.isclose(topics.coherence(tops, docs), sum(map(math.log, wanted)) / 4)
+    assert topics.coherence(tops.limit(0), docs) is None
