@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clustra.functions.vectors import has_length_finite
 from clustra.operators import centroids, mixture
 from clustra.operators.merge import latest_per_key
+from clustra.operators.neighbours import neighbour_graph
+from clustra.operators.numbering import number_rows
 from clustra.operators.stability import Method, refit_agreement
 from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
@@ -82,6 +84,20 @@ def point_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed(spark, tables_dir).errors
 
 
+def point_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph that links every exported point to its ten nearest, for grouping by power iteration.
+
+    It finds groups that are not round. Also written are the points with their numbers
+    (``points``) and the graph as lines ``src dst weight`` (``lines``), which the edge
+    parser reads.
+    """
+    base = work_dir(spark, "point_graph_job")
+    numbered = write_table(number_rows(_points(spark, tables_dir), [F.col("file"), F.col("line_no")], "number"), f"{base}/points")
+    graph = write_table(neighbour_graph(numbered), f"{base}/graph")
+    graph.select(F.concat_ws(" ", "src", "dst", "weight").alias("line")).write.text(f"{base}/lines")
+    return graph
+
+
 # ---- k-means -------------------------------------------------------------------
 
 
