@@ -5,10 +5,14 @@ and classes from the body down) become one node of the host's style tree. A node
 importance is an entropy over the host's different pages: of the layouts its elements
 have inside (presentation) and of the texts they hold (content). An element that looks
 and reads much the same everywhere is part of the site, not of the page, and its whole
-branch is removed from every page. Elements whose tag says what they are (a ``nav``, a
-``footer``) need no such evidence. A class that says so (``ad``, ``sidebar``) is a hint: it
-lowers the importance, and removes a branch by itself only if most of the page's own text
-lies elsewhere.
+branch is removed from every page. Parts that read differently on each page, such as
+adverts and lists of other stories, are told by where they stand: beside the branch with
+most of the page's text, where links, and texts that share no words with that branch,
+count for little.
+
+Elements whose tag says what they are (a ``nav``, a ``footer``) need no such evidence. A
+class that says so (``ad``, ``sidebar``) is a hint: it lowers the importance, and removes a
+branch by itself only if most of the page's own text lies elsewhere.
 """
 
 from __future__ import annotations
@@ -44,6 +48,11 @@ NOISE_TAGS = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
+# Elements whose text no reader sees.
+HIDDEN = {"canvas", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+# Elements that can hold a whole article.
+CONTAINERS = {"article", "center", "div", "main", "section", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words of a class, id or role that hint at the same.
 NOISE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -52,6 +61,10 @@ NOISE_WORDS = {
 }
 # Importance of a node so named, as a share of what its texts and layouts give.
 NAMED_IMPORTANCE = 0.7
+# How much less a node beside the article counts if all of its text is links.
+LINKS_TAKE = 0.8
+# A part beside the article is a stray if it has less than this share of the article's length and of its words in common.
+STRAY_LENGTH, STRAY_WORDS = 0.5, 0.25
 CONTENT_TAGS = {"article", "main"}
 # For hashes of runs of texts, which cost the same for short and long runs.
 _PRIME, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E687
@@ -60,12 +73,13 @@ _PRIME, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E687
 class Element:
     """An open element: its place in the style tree and what its own start says about it."""
 
-    __slots__ = ("tag", "path", "begin", "layout", "noise", "content", "named", "kept_from")
+    __slots__ = ("tag", "path", "begin", "layout", "noise", "content", "named", "kept_from", "hidden", "linked")
 
     def __init__(self, tag: str = "", path: int = 0, begin: int = 0, noise: bool = False, content: bool = False):
         self.tag, self.path, self.begin, self.noise, self.content = tag, path, begin, noise, content
         self.layout: list[str] = []
         self.named, self.kept_from = False, 0
+        self.hidden = self.linked = False
 
 
 class Page(HTMLParser):
@@ -86,6 +100,10 @@ class Page(HTMLParser):
         self.all: list[str] = []
         self.sums, self.powers = [0], [1]  # of the hashes of ``all`` up to each place
         self.nodes: dict[int, tuple[list[int], list[str]]] = {}  # id: hashes of texts, layouts
+        self.tags: dict[int, str] = {}
+        self.spans: dict[int, list[tuple[int, int]]] = {}  # where a node's elements begin and end in ``all``
+        self.seen: list[int] = []  # characters of each piece of ``all`` that readers see
+        self.links: list[int] = []  # and of these, characters in links
         self.open = [Element()]
         self.feed(html)
         self.close()
@@ -143,6 +161,7 @@ class Page(HTMLParser):
                 noise = noise or path in self.dropped
         self.open.append(Element(tag, path, len(self.all), noise, parent.content or tag in CONTENT_TAGS))
         self.open[-1].named, self.open[-1].kept_from = named, len(self.kept)
+        self.open[-1].hidden, self.open[-1].linked = parent.hidden or tag in HIDDEN, parent.linked or tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # HTML knows no self-closing elements but the void ones
@@ -163,7 +182,8 @@ class Page(HTMLParser):
             texts, layouts = self.nodes.setdefault(element.path, ([], []))
             texts.append((self.sums[-1] - self.sums[element.begin] * self.powers[len(self.all) - element.begin]) % _PRIME)
             layouts.append(",".join(element.layout))
-            self.parents[element.path] = self.open[-1].path
+            self.parents[element.path], self.tags[element.path] = self.open[-1].path, element.tag
+            self.spans.setdefault(element.path, []).append((element.begin, len(self.all)))
             if element.named:
                 self.named.add(element.path)
 
@@ -171,9 +191,50 @@ class Page(HTMLParser):
         self.all.append(data)
         self.sums.append((self.sums[-1] * _BASE + signed_hash(data)) % _PRIME)
         self.powers.append(self.powers[-1] * _BASE % _PRIME)
+        seen = 0 if self.open[-1].hidden else len(data.strip())
+        self.seen.append(seen)
+        self.links.append(seen if self.open[-1].linked else 0)
         if not self.open[-1].noise:
             self.keep(data.replace("\0", " "), len(data.strip()) if self.open[-1].content else 0)
 
+    def beside_article(self) -> tuple[int | None, dict[int, tuple[float, float]]]:
+        """The article's node, and (share of links, whether a stray) of the nodes beside it.
+
+        The article is the innermost container with over half of the page's text outside of
+        links; a page without one says nothing about its nodes. A stray is a short part that
+        is no heading, holds no main heading, and has hardly a longer word in common with the
+        article.
+        """
+        seen, links = [0, *accumulate(self.seen)], [0, *accumulate(self.links)]
+
+        def length(node: int, counts: list[int]) -> int:
+            return sum(counts[end] - counts[begin] for begin, end in self.spans[node])
+
+        def words(node: int) -> set[str]:
+            pieces = (self.all[i] for begin, end in self.spans[node] for i in range(begin, end) if self.seen[i])
+            return set(re.findall(r"\w{5,}", " ".join(pieces).lower()))
+
+        whole = seen[-1] - links[-1]
+        holders = [n for n in self.nodes if self.tags[n] in CONTAINERS and 2 * (length(n, seen) - length(n, links)) > whole]
+        if not holders:
+            return None, {}
+        article = min(holders, key=lambda n: (length(n, seen), self.spans[n][0][1] - self.spans[n][0][0]))
+        begin, end = self.spans[article][0][0], self.spans[article][-1][1]
+        told, size = words(article), length(article, seen)
+        titles = [span for node, tag in self.tags.items() if tag == "h1" for span in self.spans[node]]
+        found = {}
+        for node, spans in self.spans.items():
+            own = length(node, seen)
+            if not own or any(a < end and b > begin for a, b in spans):
+                continue
+            titled = self.tags[node] in HEADINGS or any(a <= x and y <= b for a, b in spans for x, y in titles)
+            stray = not titled and own < STRAY_LENGTH * size
+            if stray:
+                mine = words(node)
+                stray = len(mine & told) <= STRAY_WORDS * len(mine)
+            found[node] = (length(node, links) / own, float(stray))
+        return article, found
+
 
 def signed_hash(text: str) -> int:
     value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
@@ -186,23 +247,28 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     ``pages`` has ``host`` and ``html``. Pages with the same text count once, so copies of
     a page do not make it part of the site. Importance is the entropy of a node's texts
     over the pages that have it, as a share of the most it could be; for nodes with
-    elements inside, the mean of that and the entropy of their layouts. Judged are nodes
+    elements inside, the mean of that and the entropy of their layouts. The texts of strays
+    beside the article do not count, and links there take most of the rest. Judged are nodes
     on at least ``least_pages`` pages, however many their host has. Of a branch that goes,
     only the topmost node is listed.
     """
 
-    @F.pandas_udf("array<struct<node: long, parent: long, text: long, layout: long, whole: long, named: boolean>>")
+    @F.pandas_udf("array<struct<node: long, parent: long, text: long, layout: long, whole: long, named: boolean, article: long, linked: double, stray: double>>")
     def nodes(htmls: pd.Series) -> pd.Series:
         rows = []
         for html in htmls:
             page = Page(html)
             whole = signed_hash("".join(page.all))
-            rows.append(
-                [
-                    {"node": node, "parent": page.parents[node], "text": signed_hash(str(texts)), "layout": signed_hash("|".join(layouts)) if any(layouts) else 0, "whole": whole, "named": node in page.named}
-                    for node, (texts, layouts) in page.nodes.items()
-                ]
-            )
+            article, beside = page.beside_article()
+            row = []
+            for node, (texts, layouts) in page.nodes.items():
+                linked, stray = beside.get(node, (0.0, 0.0))
+                layout = signed_hash("|".join(layouts)) if any(layouts) else 0
+                row.append(
+                    {"node": node, "parent": page.parents[node], "text": signed_hash(str(texts)), "layout": layout,
+                     "whole": whole, "named": node in page.named, "article": article, "linked": linked, "stray": stray}
+                )
+            rows.append(row)
         return pd.Series(rows, dtype=object)
 
     found = pages.filter(F.col("html").isNotNull()).select("host", F.explode(nodes("html")).alias("of"))
@@ -217,11 +283,16 @@ def site_nodes(pages: DataFrame, least_importance: float = 0.3, least_pages: int
             n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(f"{column}_entropy"), F.max(column).alias(f"{column}_any"), F.max("named").alias("named"), F.max("parent").alias("parent")
         )
 
-    judged = entropy("text").join(entropy("layout").drop("pages", "named", "parent"), ["host", "node"])
-    importance = F.when(F.col("layout_any") == 0, F.col("text_entropy")).otherwise(
-        (F.col("text_entropy") + F.col("layout_entropy")) / 2
-    )
-    importance = importance * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
+    texts, layouts = entropy("text"), entropy("layout").drop("pages", "named", "parent")
+    # What is taken for the article must itself be more than a part of the site.
+    articles = texts.filter(F.col("text_entropy") >= least_importance).select("host", F.col("node").alias("article"))
+    evidence = single.groupBy("host", "node", "article").agg(F.sum("linked").alias("linked"), F.sum("stray").alias("stray"))
+    beside = evidence.join(articles, ["host", "article"]).groupBy("host", "node").agg(F.sum("linked").alias("linked"), F.sum("stray").alias("stray"))
+    judged = texts.join(layouts, ["host", "node"]).join(beside, ["host", "node"], "left")
+    judged = judged.withColumns({c: F.coalesce(F.col(c) / F.col("pages"), F.lit(0.0)) for c in ("linked", "stray")})
+    content = F.col("text_entropy") * (1 - F.col("stray"))
+    importance = F.when(F.col("layout_any") == 0, content).otherwise((content + F.col("layout_entropy")) / 2)
+    importance = importance * (1 - LINKS_TAKE * F.col("linked")) * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
     low = judged.filter((importance < least_importance) & (F.col("pages") >= least_pages)).select("host", "node", "parent")
     low = write_table(low, work_dir(pages.sparkSession, "low_nodes"))
     top = low.join(low.select("host", F.col("node").alias("parent")), ["host", "parent"], "left_anti")

@@ -175,6 +175,26 @@ def test_site_parts_in_content_and_far_down_go(spark):
     assert len(got) == 40 and all(r["text"] == f"Story {r['page_id']}" for r in got)
 
 
+def test_unnamed_parts_that_read_differently_on_each_page_go(spark):
+    """Made-up pages: no tag or name tells their adverts, story lists and imprints, and no wording comes twice."""
+    rng = random.Random(4)
+
+    def say(n: int, letters: str) -> str:
+        return " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(n))
+
+    rows, stories = [], {}
+    for i in range(40):
+        paragraphs = [say(rng.randint(15, 40), "abcdefgh") for _ in range(rng.randint(2, 6))]
+        lead = " ".join(paragraphs[0].split()[:8])  # beside the story, but about it
+        links = "".join(f"<li><a href='/{k}'>{say(3, 'ijklmnop')}</a></li>" for k in range(rng.randint(3, 9)))
+        stories[i] = "\n\n".join([f"Title {i}", lead, *paragraphs])
+        body = "".join(f"<p>{text}</p>" for text in paragraphs)
+        rows.append((i, "http://a.example.com/", f"<body><div class='q1'><ul>{links}</ul></div><div class='q2'>{say(9, 'ijklmnop')}</div>"
+                     f"<h1>Title {i}</h1><div class='q3'>{lead}</div><div class='q4'>{body}</div><div class='q5'><p>{say(7, 'qrstuvw')}</p></div></body>"))
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == stories
+
+
 def test_packing_is_an_exact_round_trip(spark):
     docs = odd_docs(spark)
     rows = packing.pack_documents(docs, capacity=512, shard_pieces=10).collect()
