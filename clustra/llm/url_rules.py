@@ -20,8 +20,18 @@ from pyspark.sql import functions as F
 # Stands between host and path in a canonical URL; neither part can hold it.
 BOUNDARY = "#"
 
-# Words in host names and paths that mark adult, gambling and drug-sale sites.
-UNWANTED = ["adult", "porn", "xxx", "casino", "poker", "betting", "-bets", "jackpot", "pills", "viagra", "cialis"]
+# Words in host names and paths that mark adult, gambling, drug-sale and spam sites; "*" stands for any letters.
+UNWANTED = [
+    "*porn*", "xxx*", "*xxx", "hentai*", "camgirl*", "livesex*", "sexcam*", "sexchat*", "sexshop*", "escorts", "milf", "milfs", "onlyfans*",
+    "*casino*", "poker*", "*jackpot*", "betting", "sportsbetting", "bets", "freebets", "sportsbook*", "bookmaker*", "roulette", "blackjack",
+    "*viagra*", "cialis", "levitra", "tramadol", "xanax", "pills", "dietpills", "payday loan*", "replica watch*", "spam farm*", "link farm*", "linkfarm*",
+]
+# Words that mark such sites unless they stand in one of the harmless phrases.
+DOUBTFUL = ["adult*"]
+HARMLESS = [
+    "adult care", "adult education", "adult health", "adult learn*", "adult literacy", "adult nursing", "adult social", "adulthood",
+    "young adult*",
+]
 
 
 @dataclass(frozen=True)
@@ -117,18 +127,26 @@ def host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[SiteRule], unwanted: Sequence[str] = tuple(UNWANTED), url: str = "url"
+    pages: DataFrame,
+    rules: Sequence[SiteRule],
+    unwanted: Sequence[str] = tuple(UNWANTED),
+    url: str = "url",
+    harmless: Sequence[str] = tuple(HARMLESS),
+    doubtful: Sequence[str] = tuple(DOUBTFUL),
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to every row.
 
     The longest fitting site rule decides and is named in ``rule``. Where none fits,
-    ``rule`` is null and a URL is blocked when host or path hold one of the
-    ``unwanted`` words. A null URL, or one without ``://``, counts as empty and is
-    allowed. Columns of these four names in the input are replaced; others stay.
+    ``rule`` is null and the words of host and path decide, in any case: one that fits
+    ``unwanted`` blocks the URL, and so does one that fits ``doubtful`` where no phrase of
+    ``harmless`` is there. Words are runs of letters and digits; the globs fit whole words.
+    A null URL, or one without ``://``, counts as empty and is allowed. Columns of these
+    four names in the input are replaced; others stay.
     """
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
     globs = [(r.name, r.verdict, g) for r in ranked for g in r.globs()]
-    globs += [(None, "block", f"*{word}*") for word in unwanted]
+    for words, verdict in ((unwanted, "block"), (harmless, "allow"), (doubtful, "block")):
+        globs += [(None, verdict, f"*{BOUNDARY}* {word} *") for word in words]
     automaton = GlobAutomaton([g for _, _, g in globs])
     names = np.array([n for n, _, _ in globs] + [None], object)
     verdicts = np.array([v for _, v, _ in globs] + ["allow"], object)
@@ -140,5 +158,8 @@ def judge_urls(
         return pd.DataFrame({"rule": names[best], "verdict": verdicts[best]})
 
     split = host_and_path(pages, url)
-    judged = split.withColumn("_judged", judge(F.concat("host", F.lit(BOUNDARY), "path")))
+    # Host and path come first as they are, for the site rules, then once more as words.
+    words = F.regexp_replace(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}\p{N}]+", " ")
+    canonical = F.concat("host", F.lit(BOUNDARY), "path", F.lit(f"{BOUNDARY} "), words, F.lit(" "))
+    judged = split.withColumn("_judged", judge(canonical))
     return judged.withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged")

@@ -386,6 +386,16 @@ def test_url_rules_and_globs(spark):
     got = url_rules.judge_urls(spark.createDataFrame([(u, "old") for u in rows], "url string, rule string"), rules).collect()
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in got} == urls | {None: ("", "", None, "allow")}
 
+    words = {
+        "http://a.org/spills/Specialist": "allow", "http://a.org/x/PILLS.html": "block", "http://abetting.org": "allow",
+        "http://adult-education.org/": "allow", "http://adult-education.org/casino": "block", "http://adult-films.org/": "block",
+        "http://bestcasinos.org": "block", "http://a.org/essex/poke": "allow", "http://a.org/young_adults/": "allow",
+        "http://a.org/alphabets/milford": "allow", "http://free-bets.org/": "block",
+    }
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in words], "url string"), rules).collect()
+    assert {r["url"]: r["verdict"] for r in got} == words
+    assert url_rules.judge_urls(spark.createDataFrame([], "url string"), rules).collect() == []
+
     rng = random.Random(8)
     globs = ["*ab*", "a?c", "*", "", "abc", "*c", "?*b" + "x" * 70 + "*", "*a*b*c*"]
     texts = ["".join(rng.choice("abcx") for _ in range(rng.randint(0, 9))) for _ in range(500)] + ["cb" + "x" * 71]
