@@ -140,6 +140,10 @@ def test_main_text_of_pages(spark):
     assert len(got) == 5 and texts == {0: "A & B\n\nBold line\n\nNext block <3\n\nx\n\ny", 1: "", 2: "", 3: "plain < text"}
 
 
+def test_no_pages_give_no_texts(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_names_do_not_remove_the_article(spark):
     story = "The story of the page, long enough to be most of it."
     pages = [
