@@ -119,3 +119,19 @@ def test_topic_stream_survives_restart(spark, scratch):
     assert jobs.read_output(spark, out, "topic_mix", jobs.MIX_SCHEMA).count() == 4
     assert got[1] == got[4] and got[3] == [0.0, 0.0]
     assert got[1][0] > 0.5 > got[2][0] and math.isclose(sum(got[1]), 1.0)
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    import os
+
+    from clustra.plans import streams
+
+    table = f"{scratch}/similarities.parquet"
+    spark.createDataFrame([(i, i + 1, 0.5, i) for i in range(40)], EDGE_SCHEMA).repartition(5).write.parquet(table)
+    for max_bytes, batches in ((streams.BYTES_PER_BATCH, 1), (1, 5)):
+        base = f"{scratch}/{max_bytes}"
+        stream = streams.table_stream(spark, scratch, "similarities", max_bytes)
+        jobs.run_until_caught_up(jobs.edge_degree_stream(stream, f"{base}/out", f"{base}/checkpoint"))
+        written = [name for name in os.listdir(f"{base}/out/partial_degrees") if name.startswith("batch_id=")]
+        assert len(written) == batches
+        assert jobs.edge_degrees(spark, f"{base}/out").count() == 41
