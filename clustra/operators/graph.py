@@ -17,11 +17,11 @@ from contextlib import closing
 from dataclasses import dataclass
 from itertools import count, islice
 
-from pyspark.ml.clustering import PowerIterationClustering
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from clustra.operators.centroids import cluster_values
 from clustra.operators.numbering import number_rows
 from clustra.operators.skew import hot_keys, split_join
 from clustra.session import keep_dealt, work_dir, write_table
@@ -293,13 +293,15 @@ def settled_power_iteration(
     )
 
 
-def pic_assign(aff: DataFrame, k: int = 5, max_iter: int = 20, init_mode: str = "degree") -> DataFrame:
-    """(vertex, cluster) by MLlib's power iteration on undirected affinities."""
-    pic = PowerIterationClustering(
-        k=k, maxIter=max_iter, initMode=init_mode, srcCol="a", dstCol="b", weightCol="affinity"
-    )
-    out = pic.assignClusters(aff.select("a", "b", "affinity"))
-    return out.select(F.col("id").alias("vertex"), F.col("cluster").cast("int").alias("cluster"))
+def pic_assign(aff: DataFrame, k: int = 5, max_iter: int = 20) -> DataFrame:
+    """(vertex, cluster): k-means on the values that degree-started power iteration gives the vertices.
+
+    A unit 1-norm makes values smaller the more vertices there are, and k-means stops once its
+    centers move by little; so the values are first brought to a mean of 1.
+    """
+    vector = power_iteration(aff, steps=max_iter)
+    scaled = vector.withColumn("value", F.col("value") * F.lit(float(vector.count())))
+    return cluster_values(scaled, k=k, seed=0, max_iter=20).select("vertex", "cluster")
 
 
 def member_blocks(assignments: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:

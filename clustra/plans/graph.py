@@ -22,7 +22,7 @@ from clustra.plans.shared import memoized
 from clustra.session import read_table, work_dir, write_table
 from clustra.sources.lines import Parsed, parse_edge_lines, write_parsed
 
-PIC = dict(k=5, max_iter=20, init_mode="degree")
+PIC = dict(k=5, max_iter=20)
 OCTOBER, NOVEMBER = (int(datetime(2026, month, 1, tzinfo=timezone.utc).timestamp()) for month in (10, 11))
 # Name, first second and end of the periods whose groups are compared.
 PERIODS = [("2026-09", None, OCTOBER), ("2026-10", OCTOBER, NOVEMBER), ("2026-11", NOVEMBER, None)]
