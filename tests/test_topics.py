@@ -176,3 +176,19 @@ def test_coherence_counts_shared_documents(spark):
     wanted = [3 / 3, 2 / 3, 2 / 2, 1 / 2]  # (documents with both + 1) / documents with the first
     assert math.isclose(topics.coherence(tops, docs), sum(map(math.log, wanted)) / 4)
     assert topics.coherence(tops.limit(0), docs) is None
+
+
+def test_em_fit_measures_its_own_parameters(spark, scratch):
+    from clustra.operators import em_topics
+
+    n = np.array([[(3 * d + t * t) % 4 for t in range(6)] for d in range(9)], float)
+    rows = [(d, t, float(n[d, t])) for d in range(9) for t in range(6) if n[d, t]]
+    edges = spark.createDataFrame(rows, "doc_id long, term_id int, n double")
+    model = em_topics.fit(edges, 6, f"{scratch}/fit", k=2, max_iter=3, alpha=1.5)
+    docs = np.array([r[1:] for r in sorted(model.docs.select("doc_id", "t0", "t1").collect())]) + 0.5
+    terms = np.array([r[1:] for r in sorted(model.terms.select("term_id", "t0", "t1").collect())]) + 0.1
+    mixes, weights = docs / docs.sum(axis=1, keepdims=True), terms / terms.sum(axis=0)
+    known = n[n.sum(axis=1) > 0]
+    assert math.isclose(model.log_likelihood, (known * np.log(mixes @ weights.T)).sum(), rel_tol=1e-9)
+    assert math.isclose(model.log_prior(), 0.1 * np.log(weights).sum() + 0.5 * np.log(mixes).sum(), rel_tol=1e-6)
+    assert math.isclose(sum(model.topic_table().totals), n.sum(), rel_tol=1e-9)
