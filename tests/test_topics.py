@@ -192,3 +192,29 @@ def test_em_fit_measures_its_own_parameters(spark, scratch):
     assert math.isclose(model.log_likelihood, (known * np.log(mixes @ weights.T)).sum(), rel_tol=1e-9)
     assert math.isclose(model.log_prior(), 0.1 * np.log(weights).sum() + 0.5 * np.log(mixes).sum(), rel_tol=1e-6)
     assert math.isclose(sum(model.topic_table().totals), n.sum(), rel_tol=1e-9)
+
+
+def test_iterations_run_together_equal_single_ones(spark, scratch):
+    from clustra.operators import em_topics
+
+    rows = [(d, 3 * t, float(1 + (d * t) % 4)) for d in range(50) for t in range(40) if (d + t) % 3]
+    edges = spark.createDataFrame(rows, "doc_id long, term_id int, n double")
+    settings = dict(k=3, alpha=1.5, eta=1.1, vocab_size=120)
+    first = em_topics._write_state(em_topics._initial_state(edges, 3, 1), f"{scratch}/iter=0")
+    dealt = em_topics.DealtEdges.deal(edges)
+    together = em_topics._advance(dealt, *first, settings, None, 3).collect()
+    for i in range(3):
+        first = em_topics._write_state(em_topics._advance(dealt, *first, settings, None, 1), f"{scratch}/iter={i + 1}")
+    dealt.close()
+    single = {(kind, r[0]): r[1:] for kind, table in zip(("doc", "term"), first) for r in table.collect()}
+    assert len(together) == len(single) == 90
+    assert all(np.allclose(r[2:], single[r[0], r[1]], rtol=1e-9) for r in together)
+
+
+def test_spread_keys_fill_every_partition(spark):
+    from clustra.session import spread_keys
+
+    for n in (1, 7, 200):
+        keys = spark.createDataFrame([(key,) for key in spread_keys(spark, n)], "key int")
+        sizes = keys.repartition(n, "key").groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == n and {r["count"] for r in sizes} == {1}
