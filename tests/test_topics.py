@@ -102,6 +102,26 @@ def test_gamma_functions():
     assert np.allclose(digamma(x + 1), digamma(x) + 1 / x)
 
 
+def test_inference_settles_in_few_steps(monkeypatch):
+    from clustra.operators import inference
+
+    rng = np.random.default_rng(3)
+    sizes = np.array([1, 40, 400, 5])
+    counts, doc = rng.integers(1, 9, sizes.sum()).astype(float), np.repeat(np.arange(4), sizes)
+    log_beta = np.log(rng.dirichlet(np.full(6, 5.0), sizes.sum()) / 1000)
+    calls = []
+    monkeypatch.setattr(inference, "digamma", lambda x: calls.append(len(x)) or digamma(x))
+    gamma, _ = inference.infer_documents(counts, log_beta, sizes, 1.1)
+    assert len(calls) < 150  # step by step it would take thousands
+    theta = np.exp(digamma(gamma))[doc]
+    shares = np.exp(log_beta) * theta
+    shares *= (counts / shares.sum(axis=1))[:, None]
+    again = 1.1 + np.array([shares[doc == d].sum(axis=0) for d in range(4)])
+    assert np.allclose(gamma, again, atol=1e-5)
+    alone, _ = inference.infer_documents(counts[1:41], log_beta[1:41], sizes[1:2], 1.1)
+    assert np.allclose(gamma[1], alone[0], atol=1e-5)
+
+
 def test_naming_and_rows(spark):
     vocab = spark.createDataFrame([(0, "alpha", 5), (1, "beta", 3), (2, "gamma", 1)], "term_id int, term string, n long")
     tops = spark.createDataFrame([(0, [2, 0], [0.6, 0.4]), (1, [1], [1.0])], "topic int, term_ids array<int>, weights array<double>")
