@@ -60,3 +60,13 @@ def test_weekly_updates_keep_up_with_a_refit(spark, tiny):
     counts = [rows[m].learned for m in ("start", *weeks)]
     assert counts == sorted(counts) and counts[-1] == rows["refit"].learned
     assert rows[weeks[-1]].log_perplexity <= 1.1 * rows["refit"].log_perplexity
+
+
+def test_each_number_of_topics_is_fitted_once(spark, tiny, monkeypatch):
+    fitted, fit = [], plans.em_topics.fit
+    monkeypatch.setattr(plans, "MAX_ITER", 2)
+    monkeypatch.setattr(plans.em_topics, "fit", lambda *args, k, **more: fitted.append(k) or fit(*args, k=k, **more))
+    # Another spelling of the folder, so that no other test gets these short fits.
+    rows = plans.lda_topic_count_job(spark, f"{tiny}/").collect()
+    assert sorted(fitted) == [r.topics for r in rows] == [2, 4, 6, 8, 10]
+    assert all(r.log_perplexity > 0 and r.coherence < 0 for r in rows)
