@@ -31,6 +31,13 @@ def test_point_lines(spark):
                    8: "not_finite", 9: "not_a_number", 10: "field_count", 11: "blank"}
 
 
+def test_every_field_of_a_point_is_converted_once(spark):
+    parsed = parse_point_lines(lines_df(spark, ["1 2 3 4"]))
+    for table in (parsed.classified, parsed.valid, parsed.errors):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") == 4 and "lambda" not in plan
+
+
 def test_edge_lines(spark):
     lines = ["1 2 0.5", "1 2 0.5 # note", "3 4", "n1 2 0.5", "1.0 2 0.5", "1 99999999999999999999 0.5",
              "1 2 NaN", "1 2 -0.1", "1 2 7e-1", "", "-5 +6 0", "1\t2 0.5"]
